@@ -9,11 +9,19 @@ from tideline.functions.text import (
     first_present,
     trim_spaces,
 )
-from tideline.functions.time import is_overdue, minutes_between, parse_timestamp, wall_minute
+from tideline.functions.time import (
+    elapsed_minutes,
+    is_overdue,
+    minutes_between,
+    parse_timestamp,
+    wall_micros,
+    wall_minute,
+)
 
 __all__ = [
     "BOROUGHS",
     "blank_to_null",
+    "elapsed_minutes",
     "canonical_borough",
     "first_present",
     "is_overdue",
@@ -26,5 +34,6 @@ __all__ = [
     "tolerant_double",
     "tolerant_int",
     "trim_spaces",
+    "wall_micros",
     "wall_minute",
 ]

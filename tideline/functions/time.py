@@ -38,3 +38,19 @@ def minutes_between(start: Column, end: Column) -> Column:
 def is_overdue(closed: Column, due: Column) -> Column:
     """1 if both times exist and ``closed`` is after ``due``, else 0 (an open item is never overdue)."""
     return F.when(closed.isNotNull() & due.isNotNull() & (closed > due), F.lit(1)).otherwise(F.lit(0))
+
+
+def wall_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 on the wall clock, as a long (zone-free)."""
+    seconds = F.date_part(F.lit("SECOND"), ts)
+    return (
+        F.unix_date(F.to_date(ts)).cast("long") * 86_400_000_000
+        + F.hour(ts).cast("long") * 3_600_000_000
+        + F.minute(ts).cast("long") * 60_000_000
+        + (seconds * 1_000_000).cast("long")
+    )
+
+
+def elapsed_minutes(start: Column, end: Column) -> Column:
+    """Whole minutes elapsed from ``start`` to ``end``, rounded down (negative if ``end`` is earlier)."""
+    return F.floor((wall_micros(end) - wall_micros(start)) / F.lit(60_000_000)).cast("long")

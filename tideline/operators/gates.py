@@ -20,7 +20,7 @@ def freshness_status(max_freshness: Column, start: dt.datetime, expected_lag_day
     """'ready' if upstream is strictly past ``start``; 'skipped' if it lags by no more than its
     declared publication lag; otherwise 'stale' (an empty source is stale)."""
     s = F.lit(start).cast("timestamp_ntz")
-    lagged_start = F.timestampadd("DAY", -expected_lag_days, s)
+    lagged_start = s - F.make_dt_interval(days=expected_lag_days)
     return (
         F.when(max_freshness > s, F.lit("ready"))
         .when(expected_lag_days.isNotNull() & (max_freshness > lagged_start), F.lit("skipped"))

@@ -125,7 +125,8 @@ def _case(specs: Sequence[SourceSpec], value) -> Column:
     return expr
 
 
-def envelope_rows(feed: DataFrame, specs: Sequence[SourceSpec], keyed_only: bool = True) -> DataFrame:
+def envelope_rows(feed: DataFrame, specs: Sequence[SourceSpec], keyed_only: bool = True,
+                  configured_only: bool = True) -> DataFrame:
     """Every fetched row of a configured source as source, position, key, freshness time, payload
     and load time.
 
@@ -136,13 +137,15 @@ def envelope_rows(feed: DataFrame, specs: Sequence[SourceSpec], keyed_only: bool
     names = [s.name for s in specs]
     fields = [s.primary_key for s in specs] + [f for s in specs for f in s.freshness_candidates]
     j = F.col("j")
-    parsed = feed.where(F.col("source").isin(*names)).select(
-        "source", "run_id", "page_no", "row_no", "fetched_at", "payload",
+    rows = feed.where(F.col("source").isin(*names)) if configured_only else feed
+    parsed = rows.select(
+        "source", "run_id", "interval_start", "page_no", "row_no", "fetched_at", "payload",
         json_fields(F.col("payload"), fields).alias("j"),
     )
     out = parsed.select(
         "source",
         "run_id",
+        "interval_start",
         "page_no",
         "row_no",
         _case(specs, lambda s: j[s.primary_key]).alias("key"),
