@@ -177,7 +177,7 @@ def since_high_water_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return since_high_water(S.stage_requests(l2), "complaint_date", stored).select("unique_key", "complaint_date")
 
 
-def replace_by_key_demo(spark: SparkSession, data_dir: str) -> DataFrame:
+def replace_recent_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the first-load mart's groups of 2026-04-01..14 with a rebuilt delta, null-safely."""
     first = Load(spark, data_dir, fetched_before=SECOND_LOAD_FROM)
     target = C.complaints_daily(first.staged_requests())
