@@ -67,12 +67,12 @@ ENVELOPE_SCHEMA = T.StructType(
 )
 
 
-def arrival() -> Column:
-    """Arrival order of a fetched row."""
-    return F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
+def arrival(order: Sequence[str] = ARRIVAL_ORDER) -> Column:
+    """Arrival order of a fetched row (by default fetched_at, run_id, page_no, row_no)."""
+    return F.struct(*[F.col(c) for c in order])
 
 
-def typed_request_rows(feed: DataFrame) -> DataFrame:
+def typed_request_rows(feed: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
     """Every fetched service-request row typed into the landing columns, before any upsert.
 
     Keeps run_id, page_no and row_no (the delivery position) and an ``_arrival`` struct; drops rows
@@ -80,7 +80,7 @@ def typed_request_rows(feed: DataFrame) -> DataFrame:
     """
     j = F.col("j")
     parsed = feed.select(
-        "run_id", "page_no", "row_no", "fetched_at", "payload",
+        "run_id", "page_no", "row_no", "fetched_at", "payload", arrival(order).alias("_arrival"),
         json_fields(F.col("payload"), REQUEST_FIELDS).alias("j"),
     )
     rows = parsed.select(
@@ -99,7 +99,7 @@ def typed_request_rows(feed: DataFrame) -> DataFrame:
         parse_timestamp(first_present(j[":updated_at"], j["updated_at"])).alias("updated_at"),
         F.col("payload").alias("raw"),
         F.col("fetched_at").alias("_loaded_at"),
-        arrival().alias("_arrival"),
+        "_arrival",
     )
     return drop_keyless(rows, "unique_key", drop_empty=True)
 
