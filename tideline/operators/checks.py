@@ -44,3 +44,15 @@ def assert_empty(violations: DataFrame, name: str) -> None:
     """Stop the job if a check finds anything (one small action: a single row is fetched)."""
     if violations.limit(1).count() > 0:
         raise DataTestFailure(f"data test failed: {name}")
+
+
+def assert_all_empty(tests: dict[str, DataFrame], prefix: str = "") -> None:
+    """Run several checks in one job (a union of per-check counts) and stop on the first failure."""
+    parts = [v.limit(1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("test"), "n")
+             for name, v in tests.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    failed = sorted(r["test"] for r in out.where("n > 0").collect())
+    if failed:
+        raise DataTestFailure(f"data tests failed: {prefix}{', '.join(failed)}")

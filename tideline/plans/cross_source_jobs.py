@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tideline.functions.text import BOROUGHS, UNKNOWN_BOROUGH
 from tideline.operators.checks import (
-    assert_empty,
+    assert_all_empty,
     check_accepted_values,
     check_not_null,
     check_rules,
@@ -70,8 +70,7 @@ def publish_mart(spark: SparkSession, mart: DataFrame, path: str) -> DataFrame:
     """Publish into the date-partitioned mart table, then run its data tests on what was stored."""
     publish_partitions(spark, mart, path, "activity_date")
     stored = read_table(spark, path, X.MART_SCHEMA)
-    for name, violations in mart_tests(stored).items():
-        assert_empty(violations, f"cross_source_daily {name}")
+    assert_all_empty(mart_tests(stored), "cross_source_daily ")
     return stored
 
 
@@ -131,15 +130,20 @@ class TwoLoads:
         return X.cross_source_daily(self.inputs2)
 
     def refresh(self) -> DataFrame:
-        """Recompute only keys touched by newly loaded rows or whose coverage advanced; replace them
-        in the stored mart, rewriting only their date partitions."""
-        stored = read_table(self.spark, self.mart_path, X.MART_SCHEMA)
-        keys = X.refresh_keys(self.inputs2, stored)
-        delta = checkpoint_table(self.spark, X.cross_source_daily(self.inputs2, keys), f"{self.rd}/delta", X.MART_SCHEMA)
-        current = stored.join(delta.select("activity_date").distinct(), "activity_date", "left_semi")
-        replaced = checkpoint_table(self.spark, replace_by_key(current, delta, X.KEYS), f"{self.rd}/replaced",
-                                    X.MART_SCHEMA, "activity_date")
-        return publish_mart(self.spark, replaced, self.mart_path)
+        return refresh_changed(self.spark, self.inputs2, self.mart_path, f"{self.rd}/refresh")
+
+
+def refresh_changed(spark: SparkSession, inputs: X.Inputs, mart_path: str, work: str) -> DataFrame:
+    """Change-driven refresh of the stored cross-source mart: recompute only keys touched by rows
+    loaded since each source's own stored watermark, or whose coverage advanced; replace them
+    (delete, then insert) rewriting only their date partitions."""
+    stored = read_table(spark, mart_path, X.MART_SCHEMA)
+    keys = X.refresh_keys(inputs, stored)
+    delta = checkpoint_table(spark, X.cross_source_daily(inputs, keys), f"{work}/delta", X.MART_SCHEMA)
+    current = stored.join(delta.select("activity_date").distinct(), "activity_date", "left_semi")
+    replaced = checkpoint_table(spark, replace_by_key(current, delta, X.KEYS), f"{work}/replaced",
+                                X.MART_SCHEMA, "activity_date")
+    return publish_mart(spark, replaced, mart_path)
 
 
 def cross_source_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
