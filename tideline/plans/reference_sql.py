@@ -302,8 +302,6 @@ SELECT dag_id, task_id, CAST(logged_at AS DATE) AS day, count(*) AS attempts,
 FROM task_attempts GROUP BY ALL"""
 
 
-STREAMING_LANDING_SQL = f"""WITH env AS ({LAND_ENVELOPES_SQL}),
-ranked AS (SELECT e.*, f.fetched_at FROM env e JOIN (SELECT DISTINCT run_id, page_no, row_no, fetched_at FROM {_ALL_FEEDS}) f
-  USING (run_id, page_no, row_no))
-SELECT source, key, freshness_at, raw, _loaded_at FROM ranked
+STREAMING_LANDING_SQL = f"""WITH env AS ({LAND_ENVELOPES_SQL})
+SELECT source, key, freshness_at, raw, _loaded_at FROM env
 QUALIFY row_number() OVER (PARTITION BY source, key ORDER BY _loaded_at DESC, run_id DESC, page_no DESC, row_no DESC) = 1"""
