@@ -92,9 +92,22 @@ def _path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when it yields fewer splits than the cluster has slots.
+
+    Parsing payloads is CPU-bound; a feed stored as one large row group would otherwise be parsed by a
+    single task. A large feed already has at least one split per slot, so it is left alone and no
+    shuffle is added. Filters and column pruning still reach the scan below the round-robin.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One fetched feed table."""
-    return spark.read.schema(FEED_SCHEMA).parquet(_path(data_dir, name))
+    return spread(spark.read.schema(FEED_SCHEMA).parquet(_path(data_dir, name)))
 
 
 def read_feeds(spark: SparkSession, data_dir: str, names=FEEDS) -> DataFrame:
