@@ -20,7 +20,7 @@ def json_fields(payload: Column, names: Iterable[str]) -> Column:
     A JSON string is returned as is, a number as its JSON text, an object or array as JSON text;
     absent fields and JSON null are NULL. A payload that is not a JSON object gives NULL fields.
     """
-    return F.from_json(payload, text_schema(names), {"mode": "PERMISSIVE"})
+    return F.from_json(payload, text_schema(names))
 
 
 def iso_text(ts: Column) -> Column:
