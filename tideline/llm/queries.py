@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.llm import embedding_neighbours, exact_dedup, html_text, language_id, mixing, pieces, token_counts, toxicity
+from tideline.llm import embedding_neighbours, exact_dedup, html_text, language_id, mixing, pieces, similar_sets, token_counts, toxicity
 from tideline.llm.work import fold
 
 
@@ -77,3 +77,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = table(spark, data_dir, "documents"), fold(F.col("doc_id"), 4) == 2
     found = language_id.identify(docs, language_id.fit(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with its group of texts that share at least 85% of their runs of four words."""
+    return similar_sets.similar_documents(table(spark, data_dir, "documents"), words=4, percent=85)

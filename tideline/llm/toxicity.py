@@ -12,6 +12,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -67,8 +68,8 @@ def _term_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for text, toxic in zip(batch["text"], batch["toxic"]):
             seen[toxic].update(set().union(*map(_terms, set(text.lower().split()))))
-    terms = list(seen[0] | seen[1])
-    yield pd.DataFrame({"term": terms, "clean": [seen[0][t] for t in terms], "toxic": [seen[1][t] for t in terms]})
+    for terms in batched(seen[0] | seen[1], 20_000):
+        yield pd.DataFrame({"term": terms, "clean": [seen[0][t] for t in terms], "toxic": [seen[1][t] for t in terms]})
 
 
 def label_model(votes: np.ndarray, given: np.ndarray, rounds: int = 25) -> np.ndarray:
