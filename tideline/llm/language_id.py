@@ -16,7 +16,7 @@ from math import erf
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
@@ -115,23 +115,25 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
     return LanguageModel(languages, codes, weights.astype(np.float32), reliance, ambiguous_below)
 
 
-def predicted(text: Column, model: LanguageModel) -> Column:
-    """A struct of lang_pred, score and ambiguous for each whole text."""
-
-    @F.pandas_udf("lang_pred string, score double, ambiguous boolean")
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([model.predict(t) for t in texts], columns=["lang_pred", "score", "ambiguous"])
-
-    return predict(text)
+def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per input row: doc_id, lang_pred, score, ambiguous. Nothing but the whole text is read for them;
+    a text that is null or has no letter is ``und`` with score 0."""
 
+    def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = pd.DataFrame([model.predict(t) for t in batch["text"]], columns=["lang_pred", "score", "ambiguous"])
+            yield found.assign(doc_id=batch["doc_id"])
 
-def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per input row: doc_id, lang_pred, score, ambiguous. Nothing but the text is read for them; a text
-    that is null or has no letter is ``und`` with score 0."""
-    return (docs.select(F.col(id_col).alias("doc_id"), predicted(F.col(text_col), model).alias("found"))
-            .select("doc_id", "found.*"))
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    return rows.mapInPandas(predict, f"doc_id {kind}, lang_pred string, score double, ambiguous boolean")
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """``docs`` without the rows whose text has no language. An ambiguous text stays: it is text."""
-    return docs.where(predicted(F.col(text_col), model)["lang_pred"] != UNDETERMINED)
+
+    @F.pandas_udf("boolean")
+    def has_language(texts: pd.Series) -> pd.Series:
+        return pd.Series([model.predict(t)[0] != UNDETERMINED for t in texts], dtype=bool)
+
+    return docs.where(has_language(text_col))
