@@ -37,15 +37,16 @@ def _digest(shingles: np.ndarray) -> bytes:
     return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
 
 
-def common_shingles(texts: DataFrame, words: int, least: int = 8, size: int = 200_000) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles in many texts, sorted, and how many, to tell rare from common. Counted over all texts, but only
-    where a batch has ``least`` texts with the shingle; a count that is too low costs time, not links."""
+def common_shingles(texts: DataFrame, words: int, size: int = 1_000_000) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles of several texts, sorted, and in how many they are, to tell rare from common. All texts are
+    counted, equal sets once, but only where a batch has the shingle twice; a count that is too low costs time,
+    not links."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [shingle_set(t, words) for t in batch["text"]]
-            found, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]), return_counts=True)
-            yield pd.DataFrame({"shingle": found[n >= least].view(np.int64), "n": n[n >= least]})
+            sets = {s.tobytes(): s for t in batch["text"] if len(s := shingle_set(t, words))}
+            found, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets.values()]), return_counts=True)
+            yield pd.DataFrame({"shingle": found[n > 1].view(np.int64), "n": n[n > 1]})
 
     most = (texts.select("text").mapInPandas(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
             .orderBy(F.desc("n"), "shingle").limit(size).toArrow())
@@ -128,23 +129,24 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
                 "place": [hash((int(s[0]), int(mixed(s, 1).min()))) if len(s) else 0 for s in sets],
                 "rare": [rarest(s, common.value, percent).view(np.int64) if len(s) else [] for s in sets]})
 
-    described = work.save(texts.mapInPandas(describe, f"doc_id {id_type}, n long, digest binary, place long, rare array<long>"))
-    classes = work.save(described.where("n > 0 and doc_id is not null").groupBy("digest")
-                        .agg(F.min("doc_id").alias("first_id"), F.first("n").alias("n"), F.first("place").alias("place"),
-                             F.first("rare").alias("rare")).withColumn("node", F.monotonically_increasing_id()))
+    described = work.save(texts.mapInPandas(describe, f"doc_id {id_type}, n long, digest binary, place long, rare array<long>")
+                          .withColumn("row", F.monotonically_increasing_id()))
+    classes = work.save(described.where("n > 0 and doc_id is not null").groupBy("digest", "n", "place")
+                        .agg(F.min("doc_id").alias("first_id"), F.min("row").alias("node")))
     crowded = work.save(classes.groupBy("place").count().where(F.col("count") > _GROUP)
                         .select("place", F.ceil(F.col("count") / _GROUP).alias("parts")))
     part = F.coalesce(F.pmod(F.xxhash64("node"), "parts"), F.lit(0))
     grouped = classes.join(crowded, "place", "left").withColumn("grp", F.xxhash64("place", part))
 
-    matrix = (grouped.select("grp", "n", F.explode("rare").alias("shingle")).repartition("shingle")
+    nodes = work.save(grouped.select("node", "first_id", "digest", "grp"))
+    rare = described.select(F.col("row").alias("node"), "n", "rare").join(nodes.select("node", "grp"), "node")
+    matrix = (rare.select("grp", "n", F.explode("rare").alias("shingle")).repartition("shingle")
               .groupBy("shingle", "grp").agg(F.min("n").alias("low"), F.max("n").alias("high")))
     a, b = matrix.alias("a"), matrix.alias("b")
     fits = (F.col("a.high") * 100 >= F.col("b.low") * percent) & (F.col("b.high") * 100 >= F.col("a.low") * percent)
     pairs = work.save(a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.grp") < F.col("b.grp")) & fits)
                       .select(F.col("a.grp").alias("one"), F.col("b.grp").alias("two")).distinct())
 
-    nodes = work.save(grouped.select("node", "first_id", "digest", "grp"))
     open_groups = (nodes.groupBy("grp").count().where("count > 1").select("grp")
                    .unionByName(pairs.select(F.col("one").alias("grp"))).unionByName(pairs.select(F.col("two").alias("grp"))).distinct())
     needed = nodes.join(open_groups, "grp").select(F.col("first_id").alias("doc_id"), "digest", "grp", "node")
