@@ -26,9 +26,8 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document as SentencePiece ids, and the text that they stand for."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    return pieces.decode(pieces.encode(table(spark, data_dir, "documents"), model), model)
+    """Every document as SentencePiece ids, and whether they decode to its text."""
+    return pieces.encode(table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
