@@ -10,8 +10,9 @@ documents are found without comparing most documents:
    against a group's full union, which bounds its overlap with every member, and against the members only if
    that bound allows a link.
 
-A large group of near copies falls into many groups here. They are first joined through one leader for each
-cluster of linked members; then only what has not yet come together is opened further.
+Linked members then form a group of their own, and the matrix is built again for the few documents left. A
+large group of near copies may still be many groups. They are first joined through one leader each and one
+partner for each group; then only those still apart are opened whole.
 """
 
 from __future__ import annotations
@@ -92,6 +93,27 @@ def _sets(column: pd.Series) -> list[np.ndarray]:
     return [np.frombuffer(b, np.uint64) for b in column]
 
 
+def _candidates(rare: DataFrame, many: DataFrame, percent: int) -> DataFrame:
+    """Pairs of groups (one < two) that may hold similar sets, by the matrix of shingles and groups.
+
+    ``rare`` has grp, n (size of the set) and rare (its shingles by which it can be found, in order); ``many``
+    has the groups with more than one member.
+    """
+    matrix = (rare.select("grp", "n", F.posexplode("rare").alias("place", "shingle")).repartition("shingle")
+              .groupBy("shingle", "grp").agg(F.min("n").alias("low"), F.max("n").alias("high"), F.max("place").alias("place")))
+    a, b = matrix.alias("a"), matrix.alias("b")
+    fits = (F.col("a.high") * 100 >= F.col("b.low") * percent) & (F.col("b.high") * 100 >= F.col("a.low") * percent)
+    # Two single sets share at most what they share up to their last common rare shingle and all that follows it.
+    after = lambda side: F.max(f"{side}.high") - F.max(f"{side}.place") - 1
+    shared = F.count("*") + F.least(after("a"), after("b"))
+    large = lambda side: many.select(F.col("grp").alias(side), F.lit(True).alias(f"many_{side}"))
+    return (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.grp") < F.col("b.grp")) & fits)
+            .groupBy(F.col("a.grp").alias("one"), F.col("b.grp").alias("two"))
+            .agg(shared.alias("shared"), F.max(F.col("a.high") + F.col("b.high")).alias("both"))
+            .join(large("one"), "one", "left").join(large("two"), "two", "left")
+            .where(F.expr(f"many_one or many_two or shared * {100 + percent} >= both * {percent}")).select("one", "two"))
+
+
 def _opened(queries: DataFrame, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between queries and members (both: grp, node) of the same group."""
     parts = queries.groupBy("grp").agg(F.ceil(F.count("*") / _QUERIES).cast("int").alias("parts"))
@@ -139,16 +161,12 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
     grouped = classes.join(crowded, "place", "left").withColumn("grp", F.xxhash64("place", part))
 
     nodes = work.save(grouped.select("node", "first_id", "digest", "grp"))
+    crowd = work.save(nodes.groupBy("grp").count().where("count > 1").select("grp"))
     rare = described.select(F.col("row").alias("node"), "n", "rare").join(nodes.select("node", "grp"), "node")
-    matrix = (rare.select("grp", "n", F.explode("rare").alias("shingle")).repartition("shingle")
-              .groupBy("shingle", "grp").agg(F.min("n").alias("low"), F.max("n").alias("high")))
-    a, b = matrix.alias("a"), matrix.alias("b")
-    fits = (F.col("a.high") * 100 >= F.col("b.low") * percent) & (F.col("b.high") * 100 >= F.col("a.low") * percent)
-    pairs = work.save(a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.grp") < F.col("b.grp")) & fits)
-                      .select(F.col("a.grp").alias("one"), F.col("b.grp").alias("two")).distinct())
+    pairs = work.save(_candidates(rare, crowd, percent))
 
-    open_groups = (nodes.groupBy("grp").count().where("count > 1").select("grp")
-                   .unionByName(pairs.select(F.col("one").alias("grp"))).unionByName(pairs.select(F.col("two").alias("grp"))).distinct())
+    open_groups = (crowd.unionByName(pairs.select(F.col("one").alias("grp")))
+                   .unionByName(pairs.select(F.col("two").alias("grp"))).distinct())
     needed = nodes.join(open_groups, "grp").select(F.col("first_id").alias("doc_id"), "digest", "grp", "node")
 
     def shingled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -171,25 +189,26 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
                 waiting = sorted({int(j) for k in waiting for j in held.similar(own[k]) if leader[j] < 0})
         return pd.DataFrame({"grp": group["grp"], "node": ids, "leader": ids[leader]})
 
-    members = work.save(sets.groupBy("grp").applyInPandas(cluster, "grp long, node long, leader long"))
-    leaders = members.where("node = leader").select("grp", "node")
-    asking = lambda who, own, other: who.join(pairs.select(F.col(own).alias("grp"), F.col(other).alias("other")), "grp").select(F.col("other").alias("grp"), "node")
-    links = members.select(F.col("node").alias("a"), F.col("leader").alias("b")).unionByName(
-        _opened(asking(leaders, "one", "two"), leaders, sets, percent))
+    members = work.save(sets.groupBy("grp").applyInPandas(cluster, "grp long, node long, leader long")
+                        .select(F.col("leader").alias("grp"), "node"))
+    crowd = work.save(members.groupBy("grp").agg(F.count("*").alias("size")).where("size > 1"))
+    pairs = work.save(_candidates(rare.drop("grp").join(members, "node"), crowd, percent))
+    leaders = members.where("node = grp")
+    hubs = work.save(pairs.groupBy("two").agg(F.min("one").alias("hub")))
+    first = hubs.select(F.col("two").alias("grp"), F.col("hub").alias("node"))
+    links = members.select(F.col("node").alias("a"), F.col("grp").alias("b")).unionByName(_opened(first, leaders, sets, percent))
     roots = connected_components(links, work)
 
-    placed = work.save(members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
-    mains = work.save(placed.groupBy("grp").agg(F.mode("root", True).alias("main"), F.max(F.col("node") != F.col("leader")).alias("led")))
-    rest = pairs.join(mains.select(F.col("grp").alias("one"), F.col("main").alias("main_one"), F.col("led").alias("led_one")), "one").join(
-        mains.select(F.col("grp").alias("two"), F.col("main").alias("main_two"), F.col("led").alias("led_two")), "two").where("led_one or led_two")
-    # Two documents that are still apart are not both in the main component of two groups that share it.
-    apart = lambda own, other, whole: (
-        placed.join(rest.select(F.col(own).alias("grp"), F.col(other).alias("other"), F.col(f"main_{own}").alias("main"),
-                                (F.col("main_one") != F.col("main_two")).alias("differ")), "grp")
-        .where((F.col("root") != F.col("main")) | (F.col("differ") & F.lit(whole))).select(F.col("other").alias("grp"), "node"))
-    asked = work.save(apart("one", "two", True).unionByName(apart("two", "one", False)))
+    root = lambda side: roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}"))
+    size = lambda side: crowd.select(F.col("grp").alias(side), F.col("size").alias(f"size_{side}"))
+    apart = (pairs.join(hubs, "two").join(root("one"), "one", "left").join(root("two"), "two", "left")
+             .join(size("one"), "one", "left").join(size("two"), "two", "left")
+             .where("coalesce(root_one, one) <> coalesce(root_two, two) and (one <> hub or size_one > 1 or size_two > 1)"))
+    # The smaller group asks the larger one.
+    asks = F.expr("if(coalesce(size_one, 1) <= coalesce(size_two, 1), struct(one as grp, two as other), struct(two as grp, one as other))")
+    asked = work.save(members.join(apart.select(asks.alias("asks")).select("asks.*"), "grp").select(F.col("other").alias("grp"), "node"))
     if not asked.isEmpty():
-        more = _opened(asked, members.join(asked.select("grp").distinct(), "grp", "left_semi").select("grp", "node"), sets, percent)
+        more = _opened(asked, members.join(asked.select("grp").distinct(), "grp", "left_semi"), sets, percent)
         roots = connected_components(more.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))), work)
 
     known = classes.select("digest", "first_id", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
