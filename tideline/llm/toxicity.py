@@ -76,19 +76,19 @@ def label_model(votes: np.ndarray, given: np.ndarray, rounds: int = 25) -> np.nd
     """The chance that each row is toxic, from 0/1 ``votes`` (row x voter) and the ``given`` labels.
 
     Expectation maximisation over each voter's accuracy for toxic and clean rows. A voter that repeats others,
-    beyond what the label explains, weighs less: its evidence is divided by the sum of its correlations.
+    beyond what the given labels explain, weighs less: its evidence is divided by the sum of its correlations.
+    The given label votes as well, with an accuracy of its own.
     """
-    votes = np.column_stack([votes, given]).astype(float)
-    chance = np.clip(given.astype(float), 0.05, 0.95)
+    votes, chance = votes.astype(float), given.astype(float)
+    rest = votes - np.where(given[:, None] == 1, votes[given == 1].mean(0), votes[given == 0].mean(0))
+    spread = np.sqrt((rest**2).mean(0)) + 1e-3
+    repeated = abs(rest.T @ rest / len(rest) / np.outer(spread, spread)).sum(0)
+    votes, trust = np.column_stack([votes, given]), np.append(1 / np.maximum(1, repeated), 1)
     for _ in range(rounds):
-        share = chance.mean()
+        share = np.clip(chance.mean(), 1e-3, 1 - 1e-3)
         on = (votes.T @ chance + 1) / (chance.sum() + 2), (votes.T @ (1 - chance) + 1) / ((1 - chance).sum() + 2)
-        rest = votes - np.outer(chance, on[0]) - np.outer(1 - chance, on[1])
-        spread = np.sqrt((rest**2).mean(0)) + 1e-6
-        repeated = abs(rest.T @ rest / len(rest) / np.outer(spread, spread)).sum(0)
         evidence = votes * np.log(on[0] / on[1]) + (1 - votes) * np.log((1 - on[0]) / (1 - on[1]))
-        chance = 1 / (1 + np.exp(-np.clip(np.log(share / (1 - share)) + evidence @ (1 / np.maximum(1, repeated)), -30, 30)))
-        chance = np.clip(chance, 1e-4, 1 - 1e-4)
+        chance = 1 / (1 + np.exp(-np.clip(np.log(share / (1 - share)) + evidence @ trust, -30, 30)))
     return chance
 
 
