@@ -27,6 +27,12 @@ def test_streaming_mart_equals_batch_build(spark, sf0001):
     same(marts.streaming_complaints_daily(spark, sf0001), C.complaints_daily(Load(spark, sf0001).staged_requests()))
 
 
+def test_streaming_mart_reads_a_feed_stored_as_a_folder(spark, sf0001, tmp_path):
+    feed = spark.read.parquet(f"{sf0001}/request_feed.parquet")
+    feed.repartition(3).write.parquet(f"{tmp_path}/request_feed.parquet")
+    same(marts.streaming_complaints_daily(spark, str(tmp_path)), C.complaints_daily(Load(spark, sf0001).staged_requests()))
+
+
 def test_streaming_landing_equals_batch_landing(spark, sf0001):
     same(landing.streaming_landing(spark, sf0001), Load(spark, sf0001).generic_landing())
 

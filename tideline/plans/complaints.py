@@ -53,11 +53,13 @@ def daily_type_counts(staged: DataFrame) -> DataFrame:
 
 
 def type_resolution_quantiles(staged: DataFrame) -> DataFrame:
-    """Exact median and p95 resolution minutes per complaint type over the whole history."""
-    r = with_resolution(staged)
-    q = exact_quantiles(F.col("resolution_minutes"))
-    return r.groupBy("complaint_type").agg(
-        F.count("resolution_minutes").alias("closed"), q.alias("q")
+    """Exact median and p95 resolution minutes per complaint type over the whole history.
+
+    Equal minutes are counted first, so a common type reaches its one task as counts, not as rows."""
+    counted = with_resolution(staged).groupBy("complaint_type", "resolution_minutes").agg(F.count(F.lit(1)).alias("n"))
+    q = F.percentile("resolution_minutes", [0.5, 0.95], F.col("n"))
+    return counted.groupBy("complaint_type").agg(
+        F.coalesce(F.sum(F.when(F.col("resolution_minutes").isNotNull(), F.col("n"))), F.lit(0)).alias("closed"), q.alias("q")
     ).select("complaint_type", "closed", F.col("q")[0].alias("median_minutes"), F.col("q")[1].alias("p95_minutes"))
 
 

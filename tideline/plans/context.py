@@ -79,7 +79,8 @@ class Load:
 
     # staging
     def staged_requests(self) -> DataFrame:
-        return S.stage_requests(self.typed_landing())
+        """Staged requests; their payloads are left out before the shuffle."""
+        return S.stage_requests(L.land_typed(self.typed_rows(), [c for c in L.TYPED_COLUMNS if c != "raw"]))
 
     def staged_noise(self) -> DataFrame:
         return S.stage_noise(self.landing_of(NOISE))

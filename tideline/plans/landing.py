@@ -104,9 +104,10 @@ def typed_request_rows(feed: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) ->
     return drop_keyless(rows, "unique_key", drop_empty=True)
 
 
-def land_typed(rows: DataFrame) -> DataFrame:
-    """One landing row per key: the last arrival wins whole (NULLs overwrite, replays settle)."""
-    return last_arrival(rows, ["unique_key"], "_arrival").select(*TYPED_COLUMNS)
+def land_typed(rows: DataFrame, columns: Sequence[str] = TYPED_COLUMNS) -> DataFrame:
+    """One landing row per key: the last arrival wins whole (NULLs overwrite, replays settle). Only
+    ``columns`` are shuffled, so a reader that needs no payload should leave it out."""
+    return last_arrival(rows, ["unique_key"], "_arrival", [c for c in columns if c != "unique_key"]).select(*columns)
 
 
 def upsert_typed(landing: DataFrame, rows: DataFrame) -> DataFrame:

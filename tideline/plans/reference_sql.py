@@ -201,66 +201,67 @@ STAGED_CRASHES_TABLE_SQL = f"WITH {STAGED_CRASHES_SQL} SELECT * FROM staged_cras
 STAGED_TRIPS_TABLE_SQL = f"WITH {STAGED_TRIPS_SQL} SELECT * FROM staged_trips"
 CRASH_LANDING_TABLE_SQL = f"WITH {CRASH_LANDING_SQL} SELECT * FROM crash_landing"
 
-CROSS_SOURCE_INPUTS_SQL = STAGED_REQUESTS_SQL + ",\n" + STAGED_NOISE_SQL + ",\n" + STAGED_CRASHES_SQL + f""",
-c AS (SELECT complaint_date AS activity_date, {_canonical('borough')} AS borough, _loaded_at FROM staged_requests),
-n AS (SELECT complaint_date AS activity_date, {_canonical('borough')} AS borough, _loaded_at FROM staged_noise),
-x AS (SELECT crash_date AS activity_date, borough, persons_injured, persons_killed, _loaded_at FROM staged_crashes),
-c_r AS (SELECT activity_date, borough, count(*) AS rows, max(_loaded_at) AS hwm FROM c WHERE activity_date IS NOT NULL GROUP BY ALL),
-n_r AS (SELECT activity_date, borough, count(*) AS rows, max(_loaded_at) AS hwm FROM n WHERE activity_date IS NOT NULL GROUP BY ALL),
-x_r AS (SELECT activity_date, borough, count(*) AS rows,
-    CASE WHEN count(persons_injured) = count(*) THEN CAST(sum(persons_injured) AS BIGINT) END AS injured,
-    CASE WHEN count(persons_killed) = count(*) THEN CAST(sum(persons_killed) AS BIGINT) END AS killed,
-    max(_loaded_at) AS hwm FROM x WHERE activity_date IS NOT NULL GROUP BY ALL),
-fr AS (SELECT (SELECT max(activity_date) FROM c) AS fc, (SELECT max(activity_date) FROM x) AS fx),
-spine AS (SELECT activity_date, borough FROM c_r UNION SELECT activity_date, borough FROM n_r UNION SELECT activity_date, borough FROM x_r)"""
-
-SOURCE_DAILY_SQL = f"""WITH {CROSS_SOURCE_INPUTS_SQL}
-SELECT 'requests' AS source, activity_date, borough, rows, hwm AS loaded_at_max FROM c_r
-UNION ALL SELECT 'noise', activity_date, borough, rows, hwm FROM n_r
-UNION ALL SELECT 'crashes', activity_date, borough, rows, hwm FROM x_r"""
-
-CRASH_SEVERITY_DAILY_SQL = f"""WITH {CROSS_SOURCE_INPUTS_SQL}
-SELECT activity_date AS crash_date, borough, rows AS crash_count, injured AS persons_injured, killed AS persons_killed,
-  hwm AS loaded_at_max FROM x_r"""
-
-PUBLICATION_FRONTIER_SQL = f"""WITH {CROSS_SOURCE_INPUTS_SQL}
-SELECT 'requests' AS source, (SELECT max(activity_date) FROM c) AS own_latest_date, (SELECT fc FROM fr) AS frontier
-UNION ALL SELECT 'noise', (SELECT max(activity_date) FROM n), (SELECT fc FROM fr)
-UNION ALL SELECT 'crashes', (SELECT max(activity_date) FROM x), (SELECT fx FROM fr)"""
-
-KEY_SPINE_SQL = f"WITH {CROSS_SOURCE_INPUTS_SQL} SELECT * FROM spine"
-
-SPINE_COVERAGE_SQL = f"""WITH {CROSS_SOURCE_INPUTS_SQL}
-SELECT s.activity_date, s.borough, c_r.rows AS requests_rows, n_r.rows AS noise_rows, x_r.rows AS crash_rows,
-  coalesce(s.activity_date <= fr.fc, false) AS requests_covered, coalesce(s.activity_date <= fr.fc, false) AS noise_covered,
-  coalesce(s.activity_date <= fr.fx, false) AS crashes_covered
-FROM spine s CROSS JOIN fr
-LEFT JOIN c_r USING (activity_date, borough) LEFT JOIN n_r USING (activity_date, borough) LEFT JOIN x_r USING (activity_date, borough)"""
-
-CROSS_SOURCE_DAILY_SQL = f"""WITH {CROSS_SOURCE_INPUTS_SQL},
-m AS (
-  SELECT s.activity_date, s.borough,
-    coalesce(s.activity_date <= fr.fc, false) AS c_cov, coalesce(s.activity_date <= fr.fx, false) AS x_cov,
-    c_r.rows AS c_rows, n_r.rows AS n_rows, x_r.rows AS x_rows, x_r.injured, x_r.killed,
-    c_r.hwm AS c_hwm, x_r.hwm AS x_hwm, n_r.hwm AS n_hwm
-  FROM spine s CROSS JOIN fr
-  LEFT JOIN c_r USING (activity_date, borough) LEFT JOIN n_r USING (activity_date, borough) LEFT JOIN x_r USING (activity_date, borough)),
-v AS (
-  SELECT activity_date, borough,
-    CASE WHEN c_cov THEN coalesce(c_rows, 0) END AS complaint_count, c_cov AS c311_covered,
-    CASE WHEN x_cov THEN coalesce(x_rows, 0) END AS crash_count,
-    CASE WHEN x_cov THEN CASE WHEN x_rows IS NULL THEN 0 ELSE injured END END AS persons_injured,
-    CASE WHEN x_cov THEN CASE WHEN x_rows IS NULL THEN 0 ELSE killed END END AS persons_killed,
-    x_cov AS crashes_covered,
-    CASE WHEN c_cov THEN coalesce(n_rows, 0) END AS noise_count, c_cov AS noise_covered,
-    c_hwm, x_hwm, n_hwm
-  FROM m)
-SELECT activity_date, borough, complaint_count, c311_covered, crash_count, persons_injured, persons_killed, crashes_covered,
-  noise_count, noise_covered,
-  complaint_count::DOUBLE / nullif(crash_count, 0) AS complaints_per_crash,
-  complaint_count::DOUBLE / nullif(persons_injured, 0) AS complaints_per_person_injured,
-  c_hwm AS _c311_loaded_at_hwm, x_hwm AS _crashes_loaded_at_hwm, n_hwm AS _noise_loaded_at_hwm
-FROM v"""
+# Everything that happened, one row per staged record of any source.
+ACTIVITY_SQL = STAGED_REQUESTS_SQL + ",\n" + STAGED_NOISE_SQL + ",\n" + STAGED_CRASHES_SQL + f""",
+activity AS (
+  SELECT 'requests' AS source, complaint_date AS activity_date, {_canonical('borough')} AS borough,
+    NULL AS persons_injured, NULL AS persons_killed, _loaded_at FROM staged_requests
+  UNION ALL SELECT 'noise', complaint_date, {_canonical('borough')}, NULL, NULL, _loaded_at FROM staged_noise
+  UNION ALL SELECT 'crashes', crash_date, borough, persons_injured, persons_killed, _loaded_at FROM staged_crashes),
+latest AS (SELECT max(activity_date) FILTER (source = 'requests') AS requests, max(activity_date) FILTER (source = 'noise') AS noise,
+    max(activity_date) FILTER (source = 'crashes') AS crashes FROM activity)"""
+
+
+def _total(field: str) -> str:
+    """A total over a group's crashes: 0 without crashes, null if a crash doesn't report the field."""
+    return f"CASE WHEN bool_or(source = 'crashes' AND {field} IS NULL) THEN NULL ELSE CAST(coalesce(sum({field}), 0) AS BIGINT) END"
+
+
+SOURCE_DAILY_SQL = f"""WITH {ACTIVITY_SQL}
+SELECT source, activity_date, borough, count(*) AS rows, max(_loaded_at) AS loaded_at_max
+FROM activity WHERE activity_date IS NOT NULL GROUP BY source, activity_date, borough"""
+
+CRASH_SEVERITY_DAILY_SQL = f"""WITH {ACTIVITY_SQL}
+SELECT activity_date AS crash_date, borough, count(*) AS crash_count, {_total('persons_injured')} AS persons_injured,
+  {_total('persons_killed')} AS persons_killed, max(_loaded_at) AS loaded_at_max
+FROM activity WHERE source = 'crashes' AND activity_date IS NOT NULL GROUP BY activity_date, borough"""
+
+PUBLICATION_FRONTIER_SQL = f"""WITH {ACTIVITY_SQL}
+SELECT unnest(['requests', 'noise', 'crashes']) AS source, unnest([requests, noise, crashes]) AS own_latest_date,
+  unnest([requests, requests, crashes]) AS frontier FROM latest"""
+
+KEY_SPINE_SQL = f"WITH {ACTIVITY_SQL} SELECT DISTINCT activity_date, borough FROM activity WHERE activity_date IS NOT NULL"
+
+SPINE_COVERAGE_SQL = f"""WITH {ACTIVITY_SQL}
+SELECT activity_date, borough, nullif(count(*) FILTER (source = 'requests'), 0) AS requests_rows,
+  nullif(count(*) FILTER (source = 'noise'), 0) AS noise_rows, nullif(count(*) FILTER (source = 'crashes'), 0) AS crash_rows,
+  coalesce(activity_date <= any_value(requests), false) AS requests_covered,
+  coalesce(activity_date <= any_value(requests), false) AS noise_covered,
+  coalesce(activity_date <= any_value(crashes), false) AS crashes_covered
+FROM activity, latest WHERE activity_date IS NOT NULL GROUP BY activity_date, borough"""
+
+
+def _if_published(source: str, value: str) -> str:
+    return f"CASE WHEN activity_date <= any_value({source}) THEN {value} END"
+
+
+_COMPLAINTS = _if_published("requests", "count(*) FILTER (source = 'requests')")
+
+CROSS_SOURCE_DAILY_SQL = f"""WITH {ACTIVITY_SQL}
+SELECT activity_date, borough, {_COMPLAINTS} AS complaint_count,
+  coalesce(activity_date <= any_value(requests), false) AS c311_covered,
+  {_if_published('crashes', "count(*) FILTER (source = 'crashes')")} AS crash_count,
+  {_if_published('crashes', _total('persons_injured'))} AS persons_injured,
+  {_if_published('crashes', _total('persons_killed'))} AS persons_killed,
+  coalesce(activity_date <= any_value(crashes), false) AS crashes_covered,
+  {_if_published('requests', "count(*) FILTER (source = 'noise')")} AS noise_count,
+  coalesce(activity_date <= any_value(requests), false) AS noise_covered,
+  {_COMPLAINTS}::DOUBLE / nullif({_if_published('crashes', "count(*) FILTER (source = 'crashes')")}, 0) AS complaints_per_crash,
+  {_COMPLAINTS}::DOUBLE / nullif({_if_published('crashes', _total('persons_injured'))}, 0) AS complaints_per_person_injured,
+  max(_loaded_at) FILTER (source = 'requests') AS _c311_loaded_at_hwm,
+  max(_loaded_at) FILTER (source = 'crashes') AS _crashes_loaded_at_hwm,
+  max(_loaded_at) FILTER (source = 'noise') AS _noise_loaded_at_hwm
+FROM activity, latest WHERE activity_date IS NOT NULL GROUP BY activity_date, borough"""
 
 LATEST_MART_ROWS_SQL = f"""WITH mart AS ({CROSS_SOURCE_DAILY_SQL})
 SELECT CAST(row_number() OVER (ORDER BY activity_date DESC, borough COLLATE "C") AS INTEGER) AS rank, activity_date, borough,

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tideline.storage import is_folder
+
 # The three fetched feeds; all share FEED_SCHEMA.
 FEEDS = ("request_feed", "crash_feed", "trip_feed")
 
@@ -92,22 +94,9 @@ def _path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over every core when it yields fewer splits than the cluster has slots.
-
-    Parsing payloads is CPU-bound; a feed stored as one large row group would otherwise be parsed by a
-    single task. A large feed already has at least one split per slot, so it is left alone and no
-    shuffle is added. Filters and column pruning still reach the scan below the round-robin.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One fetched feed table."""
-    return spread(spark.read.schema(FEED_SCHEMA).parquet(_path(data_dir, name)))
+    return spark.read.schema(FEED_SCHEMA).parquet(_path(data_dir, name))
 
 
 def read_feeds(spark: SparkSession, data_dir: str, names=FEEDS) -> DataFrame:
@@ -138,21 +127,19 @@ def read_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str, schema: T.StructType, max_files: int | None):
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """A table as a stream, be it one file or a folder that new files arrive in."""
+    reader, path = spark.readStream.schema(schema), _path(data_dir, name)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(data_dir)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)  # a stream reads folders only
 
 
 def stream_feed(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A feed as a stream: every new file of the feed in ``data_dir`` is read once, in order of arrival."""
+    """A feed as a stream: every new file of the feed is read once, in order of arrival."""
     return _stream(spark, data_dir, name, FEED_SCHEMA, max_files)
 
 
 def stream_attempts(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     return _stream(spark, data_dir, "task_attempts", ATTEMPT_SCHEMA, max_files)
-
-
-def with_arrival(df: DataFrame) -> DataFrame:
-    """Attach the arrival-order struct used by every last-arrival-wins upsert."""
-    return df.withColumn("_arrival", F.struct(*[F.col(c) for c in ARRIVAL_ORDER]))

@@ -124,7 +124,7 @@ def refresh_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch.limit(1).count() == 0:
             return
-        step = f"{work}/refresh/batch={batch_id:09d}"
+        step = run_dir(spark, "refresh_step")  # a batch that is tried again after a crash finds no half-written folder
         refresh_by_date(spark, S.stage_requests(landings.view(REQUESTS)), complaints_path, f"{step}/complaints")
         refresh_changed(spark, landings.inputs(), cross_path, f"{step}/cross_source")
 
