@@ -6,9 +6,10 @@ documents are found without comparing most documents:
 1. Documents with equal sets are one. Similar ones gather in small groups, by two min-hashes of their sets.
 2. The matrix has a row for each shingle and group: the union of the shingles by which the group's members can
    be found. Of a set, these are the few rarest, enough to meet in at least one with every similar set.
-3. Groups that share no such shingle can't hold similar documents. The others are opened: a document is held
-   against a group's full union, which bounds its overlap with every member, and against the members only if
-   that bound allows a link.
+3. Groups that share no such shingle can't hold similar documents. Of the others, outlines of their sets bound
+   what any two members can share, and most pairs of groups that have but a passage in common go.
+4. What is left is opened: a document is held against a group's full union, which bounds its overlap with every
+   member, and against the members only if that bound allows a link.
 
 Linked members then form a group of their own, and the matrix is built again for the few documents left. A
 large group of near copies may still be many groups. They are first joined through one leader each and one
@@ -66,6 +67,25 @@ def rarest(shingles: np.ndarray, common: tuple[np.ndarray, np.ndarray], percent:
     return shingles[np.argsort(n, kind="stable")[:need]]
 
 
+def outline(shingles: np.ndarray) -> np.ndarray:
+    """How many of a set's shingles fall in each of some places, two to four on average and never near 255. The
+    number of places is a power of two, so outlines of sets of different sizes can be compared."""
+    places = 1 << max((len(shingles) // 2).bit_length() - 1, 0)
+    return np.bincount((shingles & np.uint64(places - 1)).astype(np.int64), minlength=places).astype(np.uint8)
+
+
+def joint_outline(outlines: list[np.ndarray]) -> np.ndarray:
+    """An outline with at least as many in each place as any of ``outlines``."""
+    places = max(map(len, outlines))
+    return np.max([np.tile(o, places // len(o)) for o in outlines], axis=0)
+
+
+def most_shared(a: np.ndarray, b: np.ndarray) -> int:
+    """As many shingles as two sets with these outlines can share."""
+    places = min(len(a), len(b))
+    return int(np.minimum(*(o.reshape(-1, places).sum(0, dtype=np.int64) for o in (a, b))).sum())
+
+
 class _Members:
     """Sets side by side, to be compared with one set at a time."""
 
@@ -93,11 +113,11 @@ def _sets(column: pd.Series) -> list[np.ndarray]:
     return [np.frombuffer(b, np.uint64) for b in column]
 
 
-def _candidates(rare: DataFrame, many: DataFrame, percent: int) -> DataFrame:
+def _candidates(rare: DataFrame, many: DataFrame, percent: int, work: WorkTables) -> DataFrame:
     """Pairs of groups (one < two) that may hold similar sets, by the matrix of shingles and groups.
 
-    ``rare`` has grp, n (size of the set) and rare (its shingles by which it can be found, in order); ``many``
-    has the groups with more than one member.
+    ``rare`` has grp, n (size of the set), rare (its shingles by which it can be found, in order) and outline;
+    ``many`` has the groups with more than one member.
     """
     matrix = (rare.select("grp", "n", F.posexplode("rare").alias("place", "shingle")).repartition("shingle")
               .groupBy("shingle", "grp").agg(F.min("n").alias("low"), F.max("n").alias("high"), F.max("place").alias("place")))
@@ -107,11 +127,33 @@ def _candidates(rare: DataFrame, many: DataFrame, percent: int) -> DataFrame:
     after = lambda side: F.max(f"{side}.high") - F.max(f"{side}.place") - 1
     shared = F.count("*") + F.least(after("a"), after("b"))
     large = lambda side: many.select(F.col("grp").alias(side), F.lit(True).alias(f"many_{side}"))
-    return (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.grp") < F.col("b.grp")) & fits)
-            .groupBy(F.col("a.grp").alias("one"), F.col("b.grp").alias("two"))
-            .agg(shared.alias("shared"), F.max(F.col("a.high") + F.col("b.high")).alias("both"))
-            .join(large("one"), "one", "left").join(large("two"), "two", "left")
-            .where(F.expr(f"many_one or many_two or shared * {100 + percent} >= both * {percent}")).select("one", "two"))
+    pairs = (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.grp") < F.col("b.grp")) & fits)
+             .groupBy(F.col("a.grp").alias("one"), F.col("b.grp").alias("two"))
+             .agg(shared.alias("shared"), F.max(F.col("a.high") + F.col("b.high")).alias("both"))
+             .join(large("one"), "one", "left").join(large("two"), "two", "left")
+             .where(F.expr(f"many_one or many_two or shared * {100 + percent} >= both * {percent}")).select("one", "two"))
+    return work.save(_sharing(work.save(pairs), rare, many, percent, work))
+
+
+def _sharing(pairs: DataFrame, sets: DataFrame, many: DataFrame, percent: int, work: WorkTables) -> DataFrame:
+    """Those of ``pairs`` whose groups can share enough shingles, by the outlines of their ``sets``."""
+
+    def join_members(group: pd.DataFrame) -> pd.DataFrame:
+        joint = joint_outline([np.frombuffer(o, np.uint8) for o in group["outline"]])
+        return pd.DataFrame({"grp": group["grp"][:1], "n": group["n"].min(), "outline": joint.tobytes()})
+
+    def enough(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            outlines = ([np.frombuffer(o, np.uint8) for o in batch[f"outline_{side}"]] for side in ("one", "two"))
+            shared = np.array([most_shared(a, b) for a, b in zip(*outlines)], np.int64)
+            yield batch.loc[shared * (100 + percent) >= percent * (batch["n_one"] + batch["n_two"]), ["one", "two"]]
+
+    asked = pairs.select(F.explode(F.array("one", "two")).alias("grp")).distinct()
+    own = work.save(sets.select("grp", "n", "outline").join(asked, "grp", "left_semi"))
+    joint = own.join(many, "grp", "left_semi").groupBy("grp").applyInPandas(join_members, own.schema)
+    outlines = work.save(own.join(many, "grp", "left_anti").unionByName(joint))
+    side = lambda name: outlines.select(F.col("grp").alias(name), F.col("n").alias(f"n_{name}"), F.col("outline").alias(f"outline_{name}"))
+    return pairs.join(side("one"), "one").join(side("two"), "two").mapInPandas(enough, pairs.schema)
 
 
 def _opened(queries: DataFrame, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -149,9 +191,11 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"], "n": [len(s) for s in sets], "digest": [_digest(s) for s in sets],
                 "place": [hash((int(s[0]), int(mixed(s, 1).min()))) if len(s) else 0 for s in sets],
-                "rare": [rarest(s, common.value, percent).view(np.int64) if len(s) else [] for s in sets]})
+                "rare": [rarest(s, common.value, percent).view(np.int64) if len(s) else [] for s in sets],
+                "outline": [outline(s).tobytes() for s in sets]})
 
-    described = work.save(texts.mapInPandas(describe, f"doc_id {id_type}, n long, digest binary, place long, rare array<long>")
+    columns = f"doc_id {id_type}, n long, digest binary, place long, rare array<long>, outline binary"
+    described = work.save(texts.mapInPandas(describe, columns)
                           .withColumn("row", F.monotonically_increasing_id()))
     classes = work.save(described.where("n > 0 and doc_id is not null").groupBy("digest", "n", "place")
                         .agg(F.min("doc_id").alias("first_id"), F.min("row").alias("node")))
@@ -162,8 +206,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
 
     nodes = work.save(grouped.select("node", "first_id", "digest", "grp"))
     crowd = work.save(nodes.groupBy("grp").count().where("count > 1").select("grp"))
-    rare = described.select(F.col("row").alias("node"), "n", "rare").join(nodes.select("node", "grp"), "node")
-    pairs = work.save(_candidates(rare, crowd, percent))
+    rare = described.select(F.col("row").alias("node"), "n", "rare", "outline").join(nodes.select("node", "grp"), "node")
+    pairs = _candidates(rare, crowd, percent, work)
 
     open_groups = (crowd.unionByName(pairs.select(F.col("one").alias("grp")))
                    .unionByName(pairs.select(F.col("two").alias("grp"))).distinct())
@@ -192,7 +236,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
     members = work.save(sets.groupBy("grp").applyInPandas(cluster, "grp long, node long, leader long")
                         .select(F.col("leader").alias("grp"), "node"))
     crowd = work.save(members.groupBy("grp").agg(F.count("*").alias("size")).where("size > 1"))
-    pairs = work.save(_candidates(rare.drop("grp").join(members, "node"), crowd, percent))
+    pairs = _candidates(rare.drop("grp").join(members, "node"), crowd, percent, work)
     leaders = members.where("node = grp")
     hubs = work.save(pairs.groupBy("two").agg(F.min("one").alias("hub")))
     first = hubs.select(F.col("two").alias("grp"), F.col("hub").alias("node"))
