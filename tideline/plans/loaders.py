@@ -84,41 +84,37 @@ def request_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STOPPED_AT = dt.datetime(2026, 4, 11)
 
+#: The version that holds the landing as it was at the stop; every other version is the run it is named for.
+SNAPSHOT = -1
+
 
 def catch_up_requests(spark: SparkSession, data_dir: str, target: str, stopped_at: dt.datetime,
                       max_steps: int | None = None) -> DataFrame:
     """Resume loading service requests after a stop: the landing at ``target`` holds everything
     fetched before ``stopped_at``; each later run is then applied in arrival order (fetched_at,
     run_id), one committed step per run. ``max_steps`` lets a caller stop early; calling again
-    resumes after the last committed run and never applies a run twice.
+    applies the runs not yet committed, even one that only now appears among earlier ones.
 
-    The landing is append-only: step 0 is the snapshot at the stop, step k holds the rows of the
-    k-th run after it, and the landing view is the last arrival per key over all steps, so a
+    The landing is append-only: a snapshot at the stop, then one version per run, named by the run's
+    id, so that its data and the note that it was applied are one commit. The landing view is the last arrival per key over all steps, so a
     step costs the size of its run rather than a rewrite of the landing.
     """
     load = Load(spark, data_dir)
     feed = load.feed("request_feed").where(F.col("source") == REQUESTS)
     log = VersionedTable(spark, target, LOG_SCHEMA)
     cut = F.lit(stopped_at).cast("timestamp_ntz")
-    if log.latest() is None:
+    applied = set(log.versions())
+    if SNAPSHOT not in applied:
         before = _as_log(L.typed_request_rows(feed.where(F.col("fetched_at") < cut)))
-        log.write(last_arrival(before, ["unique_key"], "_arrival"), 0)
+        log.write(last_arrival(before, ["unique_key"], "_arrival"), SNAPSHOT)
     # The runs still to apply: a run is identified by (fetched_at, run_id); a few per day.
     runs = (
         feed.where(F.col("fetched_at") >= cut)
         .groupBy("run_id").agg(F.min("fetched_at").alias("fetched_at"))
         .orderBy("fetched_at", "run_id").collect()
     )
-    done = log.latest() or 0
-    steps = 0
-    for k, run in enumerate(runs, start=1):
-        if k <= done:
-            continue
-        if max_steps is not None and steps >= max_steps:
-            break
-        rows = _as_log(L.typed_request_rows(feed.where(F.col("run_id") == run["run_id"])))
-        log.write(rows, k)
-        steps += 1
+    for run_id in [run["run_id"] for run in runs if run["run_id"] not in applied][:max_steps]:
+        log.write(_as_log(L.typed_request_rows(feed.where(F.col("run_id") == run_id))), run_id)
     return landing_view(log)
 
 

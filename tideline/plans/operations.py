@@ -3,7 +3,7 @@ data-test suite over landings, staging and the daily mart."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tideline.functions import iso_text, json_record
@@ -47,6 +47,35 @@ def final_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return final_failure_alerts_of(read_attempts(spark, data_dir))
 
 
+def digest_of(alerts: DataFrame, quiet_minutes: int = 10) -> DataFrame:
+    """One row per alert sent: the first of a DAG, then each that comes ``quiet_minutes`` or more after the last one
+    sent. Alerts held back meanwhile are counted with it.
+
+    An alert that follows a gap of that length is sent whatever came before. So only each run of alerts without
+    such a gap has to be walked through in order.
+    """
+    quiet = F.make_dt_interval(mins=F.lit(quiet_minutes))
+    in_order = Window.partitionBy("dag_id").orderBy("logged_at")
+    times = alerts.select("dag_id", "logged_at").distinct()
+    after_gap = F.coalesce(F.col("logged_at") >= F.lag("logged_at").over(in_order) + quiet, F.lit(True))
+    runs = (times.withColumn("after_gap", after_gap)
+            .withColumn("run", F.count_if("after_gap").over(in_order))
+            .groupBy("dag_id", "run").agg(F.sort_array(F.collect_list("logged_at")).alias("times")))
+    sent = F.aggregate(
+        F.expr("slice(times, 2, size(times))"), F.expr("slice(times, 1, 1)"),
+        lambda sent, time: F.when(time >= F.element_at(sent, -1) + quiet, F.array_append(sent, time)).otherwise(sent))
+    starts = runs.select("dag_id", F.explode(sent).alias("logged_at")).withColumn("start", F.col("logged_at"))
+    return (alerts.join(starts, ["dag_id", "logged_at"], "left")
+            .withColumn("sent_at", F.last("start", ignorenulls=True).over(in_order))
+            .groupBy("dag_id", "sent_at")
+            .agg(F.count("*").alias("alert_count"), F.countDistinct("task_id").alias("task_count")))
+
+
+def alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final-failure alerts, at most one per DAG in ten minutes; a callback logged twice counts once."""
+    return digest_of(final_failure_alerts_of(read_attempts(spark, data_dir).distinct()))
+
+
 def failure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per task and day: failed attempts, final failures and distinct runs."""
     a = read_attempts(spark, data_dir)

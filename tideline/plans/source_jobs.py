@@ -4,11 +4,12 @@ staging of noise, crashes and trips, and the feed-health reports (keys, lateness
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tideline.functions import elapsed_minutes
+from tideline.functions import elapsed_minutes, json_fields
 from tideline.operators.gates import freshness_status, gate_stats, volume_ready
 from tideline.operators.landing import key_presence, last_arrival
 from tideline.plans import landing as L
@@ -70,6 +71,56 @@ def config_source_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _meets_filter(specs, raw):
+    """Whether a payload meets its source's ``where_filter``, FIELD='VALUE'; always where there is none."""
+    out = F.lit(True)
+    for s in specs:
+        if s.where_filter:
+            parts = re.fullmatch(r"\s*(\S+?)\s*=\s*'(.*)'\s*", s.where_filter, re.DOTALL)
+            if not parts:
+                raise ValueError(f"{s.name}: where_filter must read FIELD='VALUE', not {s.where_filter!r}")
+            field, value = parts[1], parts[2].replace("''", "'")
+            matches = F.coalesce(json_fields(raw, [field])[field] == value, F.lit(False))
+            out = F.when(F.col("source") == s.name, matches).otherwise(out)
+    return out
+
+
+GATED_SCHEMA = T.StructType(
+    [
+        T.StructField("source", T.StringType()),
+        T.StructField("key", T.StringType()),
+        T.StructField("window_start", T.TimestampNTZType()),
+        T.StructField("freshness_at", T.TimestampNTZType()),
+        T.StructField("raw", T.StringType()),
+        T.StructField("_loaded_at", T.TimestampNTZType()),
+        T.StructField("asset", T.StringType()),
+    ]
+)
+
+
+def gated_source_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every window of every configured source from its dataset into one landing table per asset.
+
+    A window lands only if the dataset has moved past its start; its rows must meet the source's filter. What
+    was held back is written beside the landings as ``held_windows`` (source, window_start, rows).
+    """
+    load, work = Load(spark, data_dir), run_dir(spark, "gated_source_ingest")
+    specs = load.specs
+    datasets = load.envelopes().withColumn("dataset_id", _by_source(specs, lambda s: s.dataset_id))
+    write_table(last_arrival(datasets, ["dataset_id", "key"], "_arrival", ["freshness_at", "raw", "_loaded_at"]), f"{work}/upstream")
+    upstream = spark.read.parquet(f"{work}/upstream")
+    newest = upstream.groupBy("dataset_id").agg(F.max("freshness_at").alias("newest"))
+    sources = read_specs(spark, data_dir).select(F.col("name").alias("source"), "dataset_id", "asset", "schedule")
+    hours = F.when(F.col("schedule") == "@hourly", F.hour("freshness_at")).otherwise(0)
+    start = F.to_date("freshness_at").cast("timestamp_ntz") + F.make_dt_interval(hours=hours)
+    rows = (upstream.where(F.col("freshness_at").isNotNull()).join(sources.join(newest, "dataset_id"), "dataset_id")
+            .withColumn("window_start", start).where(_meets_filter(specs, F.col("raw"))))
+    passed = F.col("newest") > F.col("window_start")
+    write_table(rows.where(~passed).groupBy("source", "window_start").agg(F.count("*").alias("rows")), f"{work}/held_windows")
+    write_table(rows.where(passed).select(*GATED_SCHEMA.fieldNames()), f"{work}/landing", "asset")
+    return read_table(spark, f"{work}/landing", GATED_SCHEMA).drop("asset")
+
+
 def crash_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """One landing row per collision (last arrival wins), written and read back."""
     rd = run_dir(spark, "crash_landing")
