@@ -53,6 +53,18 @@ def test_similar_documents_equal_brute_force(spark, odd):
     assert similar_sets.similar_documents(odd.limit(0)).count() == 0
 
 
+def test_outlines_never_bound_too_low():
+    random = np.random.default_rng(5)
+    for size in (1, 3, 40, 900, 5000):
+        sets = [np.unique(random.integers(0, 3 * size, n).astype(np.uint64)) for n in (1, size, 2 * size)]
+        outlines = [similar_sets.outline(s) for s in sets]
+        joint = similar_sets.joint_outline(outlines)
+        for a, of_a in zip(sets, outlines):
+            for b, of_b in zip(sets, outlines):
+                shared = len(np.intersect1d(a, b))
+                assert shared <= similar_sets.most_shared(of_a, of_b) and shared <= similar_sets.most_shared(joint, of_b)
+
+
 def test_near_duplicate_vectors(spark):
     random = np.random.default_rng(2)
     base = random.normal(size=(6, 20))
