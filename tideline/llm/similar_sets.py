@@ -3,7 +3,8 @@
 Documents are sets of word shingles; two link if their sets are similar enough. All links between groups of
 documents are found without comparing most documents:
 
-1. Documents with equal sets are one. Similar ones gather in small groups, by two min-hashes of their sets.
+1. Documents with equal sets are one. Near copies are likely to share two of three min-hashes. Of those that do,
+   the sets are compared where one min-hash is the same, and those that link become a group.
 2. The matrix has a row for each shingle and group: the union of the shingles by which the group's members can
    be found. Of a set, these are the few rarest, enough to meet in at least one with every similar set.
 3. Groups that share no such shingle can't hold similar documents. Of the others, outlines of their sets bound
@@ -11,9 +12,8 @@ documents are found without comparing most documents:
 4. What is left is opened: a document is held against a group's full union, which bounds its overlap with every
    member, and against the members only if that bound allows a link.
 
-Linked members then form a group of their own, and the matrix is built again for the few documents left. A
-large group of near copies may still be many groups. They are first joined through one leader each and one
-partner for each group; then only those still apart are opened whole.
+Groups are first joined through one leader each and one partner for each group; then only those still apart are
+opened whole. The min-hashes save work and decide nothing: links that they miss are found by the matrix.
 """
 
 from __future__ import annotations
@@ -67,6 +67,11 @@ def rarest(shingles: np.ndarray, common: tuple[np.ndarray, np.ndarray], percent:
     return shingles[np.argsort(n, kind="stable")[:need]]
 
 
+def min_hashes(shingles: np.ndarray) -> list[int]:
+    """Three numbers, each of which two sets share with a chance that equals their similarity."""
+    return [int(h.min().view(np.int64)) for h in (shingles, mixed(shingles, 1), mixed(shingles, 2))] if len(shingles) else []
+
+
 def outline(shingles: np.ndarray) -> np.ndarray:
     """How many of a set's shingles fall in each of some places, two to four on average and never near 255. The
     number of places is a power of two, so outlines of sets of different sizes can be compared."""
@@ -172,6 +177,34 @@ def _opened(queries: DataFrame, members: DataFrame, sets: DataFrame, percent: in
     return rows.join(sets.select("node", "shingles"), "node").groupBy("grp", "part").applyInPandas(compare, "a long, b long")
 
 
+def _near_copies(nodes: DataFrame, sets: DataFrame, percent: int, work: WorkTables) -> DataFrame:
+    """(node, grp) for those of ``nodes`` (node, hashes) that link with others of the same min-hash; grp is the
+    smallest node so linked. Crowds are split; their parts are joined by the other min-hashes."""
+
+    def cluster(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.drop_duplicates("node")
+        ids, own = group["node"].to_numpy(), _sets(group["shingles"])
+        leader, held = np.full(len(ids), -1), _Members(own, percent)
+        for i in range(len(ids)):
+            waiting = [i] if leader[i] < 0 else []
+            while waiting:
+                leader[waiting] = i
+                waiting = sorted({int(j) for k in waiting for j in held.similar(own[k]) if leader[j] < 0})
+        return pd.DataFrame({"a": ids, "b": ids[leader]})[ids != ids[leader]]
+
+    def linked(met: DataFrame) -> DataFrame:
+        """Links between nodes of one place, for ``met`` (node, label, place); none where all have one label."""
+        crowds = (met.groupBy("place").agg(F.count("*").alias("size"), F.min("label").alias("low"), F.max("label").alias("high"))
+                  .where("low <> high").select("place", F.ceil(F.col("size") / _GROUP).alias("parts")))
+        parted = met.join(crowds, "place").select("node", "place", F.pmod(F.xxhash64("place", "node"), "parts").alias("part"))
+        return work.save(parted.join(sets, "node").groupBy("place", "part").applyInPandas(cluster, "a long, b long"))
+
+    first = linked(nodes.select("node", F.col("node").alias("label"), F.get("hashes", F.lit(0)).alias("place")))
+    known = nodes.join(first.select(F.col("a").alias("node"), "b"), "node", "left").withColumn("label", F.coalesce("b", "node"))
+    rest = linked(known.select("node", "label", F.explode(F.slice("hashes", 2, 2)).alias("place")))
+    return connected_components(first.unionByName(rest), work).withColumnRenamed("root", "grp")
+
+
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """One row per input row: doc_id, n_shingles, component_id (smallest id reachable by links, its own included).
@@ -190,57 +223,45 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
             sets = [shingle_set(t, words) for t in batch["text"]]
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"], "n": [len(s) for s in sets], "digest": [_digest(s) for s in sets],
-                "place": [hash((int(s[0]), int(mixed(s, 1).min()))) if len(s) else 0 for s in sets],
+                "hashes": [min_hashes(s) for s in sets],
                 "rare": [rarest(s, common.value, percent).view(np.int64) if len(s) else [] for s in sets],
                 "outline": [outline(s).tobytes() for s in sets]})
 
-    columns = f"doc_id {id_type}, n long, digest binary, place long, rare array<long>, outline binary"
+    columns = f"doc_id {id_type}, n long, digest binary, hashes array<long>, rare array<long>, outline binary"
     described = work.save(texts.mapInPandas(describe, columns)
                           .withColumn("row", F.monotonically_increasing_id()))
-    classes = work.save(described.where("n > 0 and doc_id is not null").groupBy("digest", "n", "place")
+    classes = work.save(described.where("n > 0 and doc_id is not null").groupBy("digest", "hashes")
                         .agg(F.min("doc_id").alias("first_id"), F.min("row").alias("node")))
-    crowded = work.save(classes.groupBy("place").count().where(F.col("count") > _GROUP)
-                        .select("place", F.ceil(F.col("count") / _GROUP).alias("parts")))
-    part = F.coalesce(F.pmod(F.xxhash64("node"), "parts"), F.lit(0))
-    grouped = classes.join(crowded, "place", "left").withColumn("grp", F.xxhash64("place", part))
-
-    nodes = work.save(grouped.select("node", "first_id", "digest", "grp"))
-    crowd = work.save(nodes.groupBy("grp").count().where("count > 1").select("grp"))
-    rare = described.select(F.col("row").alias("node"), "n", "rare", "outline").join(nodes.select("node", "grp"), "node")
-    pairs = _candidates(rare, crowd, percent, work)
-
-    open_groups = (crowd.unionByName(pairs.select(F.col("one").alias("grp")))
-                   .unionByName(pairs.select(F.col("two").alias("grp"))).distinct())
-    needed = nodes.join(open_groups, "grp").select(F.col("first_id").alias("doc_id"), "digest", "grp", "node")
 
     def shingled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingle_set(t, words) for t in batch["text"]]
-            out = pd.DataFrame({"grp": batch["grp"], "node": batch["node"], "shingles": [s.tobytes() for s in sets]})
+            out = pd.DataFrame({"node": batch["node"], "shingles": [s.tobytes() for s in sets]})
             yield out[[_digest(s) == d for s, d in zip(sets, batch["digest"])]]
 
-    sets = work.save(texts.join(needed, "doc_id").select("grp", "node", "text", "digest")
-                     .mapInPandas(shingled, "grp long, node long, shingles binary"))
-
-    def cluster(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.drop_duplicates("node")
-        ids, own = group["node"].to_numpy(), _sets(group["shingles"])
-        leader, held = np.full(len(ids), -1), _Members(own, percent)
-        for i in range(len(ids)):
-            waiting = [i] if leader[i] < 0 else []
-            while waiting:
-                leader[waiting] = i
-                waiting = sorted({int(j) for k in waiting for j in held.similar(own[k]) if leader[j] < 0})
-        return pd.DataFrame({"grp": group["grp"], "node": ids, "leader": ids[leader]})
-
-    members = work.save(sets.groupBy("grp").applyInPandas(cluster, "grp long, node long, leader long")
-                        .select(F.col("leader").alias("grp"), "node"))
+    def sets_of(nodes: DataFrame) -> DataFrame:
+        """node and shingles, read again from the texts; twice where a row repeats whole."""
+        needed = classes.join(nodes, "node", "left_semi").select(F.col("first_id").alias("doc_id"), "digest", "node")
+        return work.save(texts.join(needed, "doc_id").select("node", "text", "digest")
+                         .mapInPandas(shingled, "node long, shingles binary"))
+
+    pair = lambda i, j: F.xxhash64(F.get("hashes", F.lit(i)), F.get("hashes", F.lit(j)))
+    places = classes.select("node", F.explode(F.array(pair(0, 1), pair(0, 2), pair(1, 2))).alias("place"))
+    shared = places.groupBy("place").count().where("count > 1")
+    near = work.save(places.join(shared, "place", "left_semi").select("node").distinct())
+    sets = sets_of(near)
+    led = _near_copies(classes.select("node", "hashes").join(near, "node", "left_semi"), sets, percent, work)
+    members = work.save(classes.select("node").join(led, "node", "left").select(F.coalesce("grp", "node").alias("grp"), "node"))
     crowd = work.save(members.groupBy("grp").agg(F.count("*").alias("size")).where("size > 1"))
-    pairs = _candidates(rare.drop("grp").join(members, "node"), crowd, percent, work)
+    rare = described.select(F.col("row").alias("node"), "n", "rare", "outline").join(members, "node")
+    pairs = _candidates(rare, crowd, percent, work)
+    open_groups = pairs.select(F.explode(F.array("one", "two")).alias("grp")).distinct()
+    sets = sets.unionByName(sets_of(members.join(open_groups, "grp", "left_semi").join(near, "node", "left_anti")))
+
     leaders = members.where("node = grp")
     hubs = work.save(pairs.groupBy("two").agg(F.min("one").alias("hub")))
     first = hubs.select(F.col("two").alias("grp"), F.col("hub").alias("node"))
-    links = members.select(F.col("node").alias("a"), F.col("grp").alias("b")).unionByName(_opened(first, leaders, sets, percent))
+    links = members.where("node <> grp").select(F.col("node").alias("a"), F.col("grp").alias("b")).unionByName(_opened(first, leaders, sets, percent))
     roots = connected_components(links, work)
 
     root = lambda side: roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}"))
