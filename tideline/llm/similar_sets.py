@@ -241,7 +241,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
 
     def sets_of(nodes: DataFrame) -> DataFrame:
         """node and shingles, read again from the texts; twice where a row repeats whole."""
-        needed = classes.join(nodes, "node", "left_semi").select(F.col("first_id").alias("doc_id"), "digest", "node")
+        # Saved, so that Spark knows its size before it plans the join, and needn't move all texts for a few.
+        needed = work.save(classes.join(nodes, "node", "left_semi").select(F.col("first_id").alias("doc_id"), "digest", "node"))
         return work.save(texts.join(needed, "doc_id").select("node", "text", "digest")
                          .mapInPandas(shingled, "node long, shingles binary"))
 
