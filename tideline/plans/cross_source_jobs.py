@@ -67,11 +67,12 @@ def mart_tests(mart: DataFrame) -> dict[str, DataFrame]:
 
 
 def publish_mart(spark: SparkSession, mart: DataFrame, path: str) -> DataFrame:
-    """Publish into the date-partitioned mart table, then run its data tests on what was stored."""
-    publish_partitions(spark, mart, path, "activity_date")
-    stored = read_table(spark, path, X.MART_SCHEMA)
-    assert_all_empty(mart_tests(stored), "cross_source_daily ")
-    return stored
+    """Run the mart's data tests on a staged copy, then publish it into the date-partitioned mart table; a
+    failing test leaves the stored mart as it was."""
+    staged = checkpoint_table(spark, mart, run_dir(spark, "staged_cross_source_daily"), X.MART_SCHEMA)
+    assert_all_empty(mart_tests(staged), "cross_source_daily ")
+    publish_partitions(spark, staged, path, "activity_date")
+    return read_table(spark, path, X.MART_SCHEMA)
 
 
 def cross_source_daily_build(spark: SparkSession, data_dir: str) -> DataFrame:

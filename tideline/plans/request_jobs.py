@@ -104,14 +104,15 @@ def approx_daily_distinct_requests(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def _publish_mart(spark: SparkSession, mart: DataFrame, path: str) -> DataFrame:
-    publish_partitions(spark, mart, path, "complaint_date")
-    stored = read_table(spark, path, C.MART_SCHEMA)
-    assert_empty(check_unique_combination(stored, C.MART_KEYS), "complaints_daily grain")
-    return stored
+    """Test the grain on a staged copy, then publish it; a failing test leaves the stored mart as it was."""
+    staged = checkpoint_table(spark, mart, run_dir(spark, "staged_complaints_daily"), C.MART_SCHEMA)
+    assert_empty(check_unique_combination(staged, C.MART_KEYS), "complaints_daily grain")
+    publish_partitions(spark, staged, path, "complaint_date")
+    return read_table(spark, path, C.MART_SCHEMA)
 
 
 def complaints_daily_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the daily mart over all fetched rows, publish it partitioned by date, test its grain."""
+    """Build the daily mart over all fetched rows, test its grain, publish it partitioned by date."""
     rd = run_dir(spark, "complaints_daily_build")
     return _publish_mart(spark, C.complaints_daily(Load(spark, data_dir).staged_requests()), f"{rd}/mart")
 
