@@ -65,6 +65,42 @@ def test_outlines_never_bound_too_low():
                 assert shared <= similar_sets.most_shared(of_a, of_b) and shared <= similar_sets.most_shared(joint, of_b)
 
 
+def test_large_groups_are_compared_in_parts(spark, monkeypatch):
+    class Members(similar_sets._Members):
+        def __init__(self, sets, percent):
+            assert len(sets) < 1300, "one task got too many members"
+            super().__init__(sets, percent)
+
+    monkeypatch.setattr(similar_sets, "_Members", Members)
+    rows = [(i, 10, np.array([*range(9), 100 + i % 1500], np.uint64).tobytes()) for i in range(3000)]
+    sets = spark.createDataFrame(rows, "node long, n long, shingles binary")
+    members = sets.where("node >= 10").select(F.lit(7).cast("long").alias("grp"), "node")
+    queries = sets.where("node < 10").select(F.lit(7).cast("long").alias("grp"), "node")
+    links = similar_sets._opened(queries, members, sets, 100).collect()
+    assert sorted((r.a, r.b) for r in links) == [(i, i + 1500) for i in range(10)]
+    assert similar_sets._opened(queries, members, sets, 80).distinct().count() == 10 * 2990
+
+
+def test_outlines_of_large_groups_are_joined_in_parts(spark, monkeypatch):
+    whole = similar_sets.joint_outline
+
+    def joint_outline(outlines):
+        assert len(outlines) <= 100, "one task got too many outlines"
+        return whole(outlines)
+
+    monkeypatch.setattr(similar_sets, "joint_outline", joint_outline)
+    # Of each large group, one member alone can share all its shingles with the other group.
+    rows = [(g, 4, bytes([4, 0] if (g == 0) == (i == 1234) else [0, 4])) for g in (0, 1) for i in range(3000)]
+    sets = spark.createDataFrame(rows + [(2, 4, bytes([1, 1, 1, 1]))], "grp long, n long, outline binary")
+    many, pairs = spark.createDataFrame([(0,), (1,)], "grp long"), spark.createDataFrame([(0, 1), (0, 2)], "one long, two long")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    try:
+        kept = similar_sets._sharing(pairs, sets, many, 80, similar_sets.WorkTables(spark, "test")).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sorted(map(tuple, kept)) == [(0, 1), (0, 2)]
+
+
 def test_near_duplicate_vectors(spark):
     random = np.random.default_rng(2)
     base = random.normal(size=(6, 20))

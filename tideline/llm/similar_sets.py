@@ -30,9 +30,11 @@ from tideline.llm.components import connected_components
 from tideline.llm.shingles import mixed, shingle_set
 from tideline.llm.work import WorkTables
 
-#: Members of a group, and queries that one task holds against it.
+#: Documents with a common min-hash that one task clusters.
 _GROUP = 128
-_QUERIES = 1024
+#: Queries, and members of a group, that one task compares, and how many shingles either may have on average.
+_COMPARED = 1024
+_SHINGLES = 1 << 22
 
 
 def _digest(shingles: np.ndarray) -> bytes:
@@ -81,8 +83,11 @@ def outline(shingles: np.ndarray) -> np.ndarray:
 
 def joint_outline(outlines: list[np.ndarray]) -> np.ndarray:
     """An outline with at least as many in each place as any of ``outlines``."""
-    places = max(map(len, outlines))
-    return np.max([np.tile(o, places // len(o)) for o in outlines], axis=0)
+    most: dict[int, np.ndarray] = {}
+    for o in outlines:
+        most[len(o)] = np.maximum(most.get(len(o), o), o)
+    places = max(most)
+    return np.max([np.tile(o, places // n) for n, o in most.items()], axis=0)
 
 
 def most_shared(a: np.ndarray, b: np.ndarray) -> int:
@@ -143,9 +148,13 @@ def _candidates(rare: DataFrame, many: DataFrame, percent: int, work: WorkTables
 def _sharing(pairs: DataFrame, sets: DataFrame, many: DataFrame, percent: int, work: WorkTables) -> DataFrame:
     """Those of ``pairs`` whose groups can share enough shingles, by the outlines of their ``sets``."""
 
-    def join_members(group: pd.DataFrame) -> pd.DataFrame:
-        joint = joint_outline([np.frombuffer(o, np.uint8) for o in group["outline"]])
-        return pd.DataFrame({"grp": group["grp"][:1], "n": group["n"].min(), "outline": joint.tobytes()})
+    def join_members(members: pd.DataFrame) -> pd.DataFrame:
+        joint = lambda outlines: joint_outline([np.frombuffer(o, np.uint8) for o in outlines]).tobytes()
+        return members.groupby("grp", as_index=False).agg({"n": "min", "outline": joint})
+
+    def join_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield join_members(batch)
 
     def enough(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -155,26 +164,39 @@ def _sharing(pairs: DataFrame, sets: DataFrame, many: DataFrame, percent: int, w
 
     asked = pairs.select(F.explode(F.array("one", "two")).alias("grp")).distinct()
     own = work.save(sets.select("grp", "n", "outline").join(asked, "grp", "left_semi"))
-    joint = own.join(many, "grp", "left_semi").groupBy("grp").applyInPandas(join_members, own.schema)
+    # Joined by batches first, so that no task gets all outlines of a large group.
+    joint = (own.join(many, "grp", "left_semi").mapInPandas(join_batches, own.schema)
+             .groupBy("grp").applyInPandas(join_members, own.schema))
     outlines = work.save(own.join(many, "grp", "left_anti").unionByName(joint))
     side = lambda name: outlines.select(F.col("grp").alias(name), F.col("n").alias(f"n_{name}"), F.col("outline").alias(f"outline_{name}"))
     return pairs.join(side("one"), "one").join(side("two"), "two").mapInPandas(enough, pairs.schema)
 
 
 def _opened(queries: DataFrame, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between queries and members (both: grp, node) of the same group."""
-    parts = queries.groupBy("grp").agg(F.ceil(F.count("*") / _QUERIES).cast("int").alias("parts"))
-    asked = queries.join(parts, "grp").withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
-    opened = members.join(parts, "grp").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    rows = asked.withColumn("asks", F.lit(True)).unionByName(opened.withColumn("asks", F.lit(False))).drop("parts")
+    """Links (a, b) between queries and members (both: grp, node) of the same group. Both are dealt into parts of
+    bounded size, and each part of the queries meets each part of the members in a task of its own."""
+
+    def parts(rows: DataFrame, name: str) -> DataFrame:
+        n = F.greatest(F.ceil(F.count("*") / _COMPARED), F.ceil(F.sum("n") / _SHINGLES))
+        return rows.join(sets.select("node", "n"), "node").groupBy("grp").agg(n.cast("int").alias(name))
+
+    own = lambda n: F.pmod(F.xxhash64("node"), n).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    dealt = parts(queries, "asking").join(parts(members, "asked"), "grp")
+    rows = (queries.join(dealt, "grp").select("grp", "node", F.lit(True).alias("asks"), own("asking").alias("part"), every("asked").alias("other"))
+            .unionByName(members.join(dealt, "grp").select(
+                "grp", "node", F.lit(False).alias("asks"), every("asking").alias("part"), own("asked").alias("other"))))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         asks, opened = group[group["asks"]], group[~group["asks"]]
-        own, held = opened["node"].to_numpy(), _Members(_sets(opened["shingles"]), percent)
-        links = [(a, own[i]) for a, s in zip(asks["node"], _sets(asks["shingles"])) for i in held.similar(s) if own[i] != a]
+        links = []
+        if len(asks) and len(opened):
+            own, held = opened["node"].to_numpy(), _Members(_sets(opened["shingles"]), percent)
+            links = [(a, own[i]) for a, s in zip(asks["node"], _sets(asks["shingles"])) for i in held.similar(s) if own[i] != a]
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    return rows.join(sets.select("node", "shingles"), "node").groupBy("grp", "part").applyInPandas(compare, "a long, b long")
+    return (rows.join(sets.select("node", "shingles"), "node").groupBy("grp", "part", "other")
+            .applyInPandas(compare, "a long, b long"))
 
 
 def _near_copies(nodes: DataFrame, sets: DataFrame, percent: int, work: WorkTables) -> DataFrame:
@@ -236,15 +258,15 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
     def shingled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingle_set(t, words) for t in batch["text"]]
-            out = pd.DataFrame({"node": batch["node"], "shingles": [s.tobytes() for s in sets]})
+            out = pd.DataFrame({"node": batch["node"], "n": [len(s) for s in sets], "shingles": [s.tobytes() for s in sets]})
             yield out[[_digest(s) == d for s, d in zip(sets, batch["digest"])]]
 
     def sets_of(nodes: DataFrame) -> DataFrame:
-        """node and shingles, read again from the texts; twice where a row repeats whole."""
+        """node, n and shingles, read again from the texts; twice where a row repeats whole."""
         # Saved, so that Spark knows its size before it plans the join, and needn't move all texts for a few.
         needed = work.save(classes.join(nodes, "node", "left_semi").select(F.col("first_id").alias("doc_id"), "digest", "node"))
         return work.save(texts.join(needed, "doc_id").select("node", "text", "digest")
-                         .mapInPandas(shingled, "node long, shingles binary"))
+                         .mapInPandas(shingled, "node long, n long, shingles binary"))
 
     pair = lambda i, j: F.xxhash64(F.get("hashes", F.lit(i)), F.get("hashes", F.lit(j)))
     places = classes.select("node", F.explode(F.array(pair(0, 1), pair(0, 2), pair(1, 2))).alias("place"))
