@@ -21,7 +21,8 @@ def _staying(docs: DataFrame, decided: DataFrame, stays: str) -> DataFrame:
 
 
 def identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops texts without a language: null, empty and without letters."""
+    """Drops texts without a language: null, empty and without letters. The others get the predicted one if they
+    have none."""
     return language_id.keep_identified(docs, language_id.fit(docs))
 
 

@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tideline.llm import (chat, embedding_neighbours, exact_dedup, html_text, language_id, mixing, pieces, similar_sets,
-                          token_counts, toxicity)
+from tideline.llm import (chat, embedding_neighbours, exact_dedup, html_text, language_id, mixing, pieces, queries,
+                          similar_sets, token_counts, toxicity)
 
 WORDS = "the quick brown fox jumps over a lazy dog while seven bright stars watch from far above this old quiet harbour town".split()
 ODD = [(1, "a b\tc"), (2, "ab c"), (3, None), (4, ""), (5, "  \n"), (6, "abc"), (6, "abc"), (None, "x"), (7, "é" * 30000), (8, "é " * 30000)]
@@ -126,6 +126,8 @@ def test_languages_and_texts_without_one(spark, odd):
     model = language_id.fit(known)
     assert [model.predict(t)[0] for t in ("the others and the house", "die katze und der hund", "dans la maison", "12 !?", "", None)] == ["en", "de", "fr", "und", "und", "und"]
     assert language_id.keep_identified(odd, model).count() == 7
+    given = spark.createDataFrame([("die katze und der hund", None), ("the others and the house", "fr"), ("12", None)], "text string, lang string")
+    assert sorted(r.lang for r in language_id.keep_identified(given, model).collect()) == ["de", "fr"]
     assert {r.lang_pred for r in language_id.identify(odd, language_id.fit(known.limit(0))).collect()} == {"und"}
 
 
@@ -190,3 +192,11 @@ def test_short_sources_leave_their_share_to_siblings(spark):
     assert got == {("en", "big"): 413, ("en", "small"): 10, ("de", None): 282}
     twice = mixing.mix(docs.where("lang = 'de'"), F.lit("web"), mixing.MixTarget(share=1.5, epochs=2)).agg(F.sum("times_read")).first()[0]
     assert twice == 750 and mixing.mix(docs.limit(0), F.lit("web")).count() == 0
+
+
+def test_unlisted_languages_take_little_of_a_balanced_mix(spark):
+    langs = ["en"] * 400 + ["de", "fr", "es"] * 200 + [None, "xx", "yy", "zz"] * 125
+    docs = spark.createDataFrame([(i, "w " * 10, lang, "s") for i, lang in enumerate(langs)], "doc_id long, text string, lang string, source string")
+    target = mixing.MixTarget({"lang": queries.BALANCED["lang"]}, share=0.5, epochs=1)
+    got = {r.lang: r["count"] for r in mixing.mix(docs, F.lit("web"), target).groupBy("lang").count().collect()}
+    assert 350 < got["en"] < 375 and sum(got.get(lang, 0) for lang in (None, "xx", "yy", "zz")) <= 15

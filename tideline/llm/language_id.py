@@ -129,11 +129,16 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
     return rows.mapInPandas(predict, f"doc_id {kind}, lang_pred string, score double, ambiguous boolean")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text has no language. An ambiguous text stays: it is text."""
-
-    @F.pandas_udf("boolean")
-    def has_language(texts: pd.Series) -> pd.Series:
-        return pd.Series([model.predict(t)[0] != UNDETERMINED for t in texts], dtype=bool)
-
-    return docs.where(has_language(text_col))
+def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """``docs`` without the rows whose text has no language. An ambiguous text stays: it is text. Where
+    ``lang_col`` is null, it becomes the predicted language."""
+
+    @F.pandas_udf("string")
+    def language(texts: pd.Series) -> pd.Series:
+        return pd.Series([model.predict(t)[0] for t in texts], dtype=object)
+
+    # Spark would push the filter below a deterministic column and so predict twice.
+    found = docs.withColumn("_predicted", language.asNondeterministic()(text_col)).where(F.col("_predicted") != UNDETERMINED)
+    if lang_col in docs.columns:
+        found = found.withColumn(lang_col, F.coalesce(lang_col, "_predicted"))
+    return found.drop("_predicted")

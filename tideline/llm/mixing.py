@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tideline.llm.work import WorkTables
@@ -23,19 +23,23 @@ LEVELS = ("domain", "lang", "source")
 
 @dataclass(frozen=True)
 class MixTarget:
-    """What to mix. ``weights`` has weights by name for each level ("domain", "lang", "source"); a name
-    without one weighs ``other``. ``share`` is the budget as a share of all tokens, ``epochs`` how often a
+    """What to mix. ``weights`` has weights by name for each level ("domain", "lang", "source"). The names
+    without one share the weight of the key None, however many they are; without that key each weighs ``other``. ``share`` is the budget as a share of all tokens, ``epochs`` how often a
     document may be read at most."""
 
-    weights: dict[str, dict[str, float]] = field(default_factory=dict)
+    weights: dict[str, dict[str | None, float]] = field(default_factory=dict)
     other: float = 1.0
     share: float = 1.0
     epochs: int = 4
     seed: int = 0
 
-    def weight(self, level: str) -> Column:
-        named = [F.when(F.col(level) == name, float(w)) for name, w in self.weights.get(level, {}).items()]
-        return F.coalesce(*named, F.lit(self.other))
+    def weight(self, level: str, family: WindowSpec) -> Column:
+        """The weight of a name among its siblings, the rows of ``family``."""
+        weights = dict(self.weights.get(level, {}))
+        together = weights.pop(None, None)
+        named = F.coalesce(*[F.when(F.col(level) == name, float(w)) for name, w in weights.items()], F.lit(None).cast("double"))
+        unnamed = F.lit(self.other) if together is None else F.lit(float(together)) / F.sum(named.isNull().cast("int")).over(family)
+        return F.coalesce(named, unnamed)
 
 
 def count_words(text: Column) -> Column:
@@ -45,8 +49,8 @@ def count_words(text: Column) -> Column:
 def _shared(nodes: DataFrame, parent: tuple[str, ...], name: str, target: MixTarget) -> DataFrame:
     """``nodes`` (parent columns, name, supply, budget of the parent) with ``budget`` now their own: in
     proportion to weight, but no more than the supply."""
-    nodes = nodes.withColumn("weight", target.weight(name)).where("weight > 0")
     family = Window.partitionBy(*parent, "budget")
+    nodes = nodes.withColumn("weight", target.weight(name, family)).where("weight > 0")
     order = family.orderBy(F.col("supply") / F.col("weight"), name)
     taken = F.coalesce(F.sum("supply").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
     waiting = F.sum("weight").over(order.rowsBetween(0, Window.unboundedFollowing))

@@ -54,9 +54,10 @@ def text_kind(text: Column) -> Column:
     return F.when(chars < 300, "snippets").when(chars < 6000, "articles").otherwise("long reads")
 
 
-#: Half of a mix is English, and articles count most; sources of a language weigh the same.
+#: Half of a mix is English, and articles count most; sources of a language weigh the same. All other languages,
+#: and texts of unknown language, weigh a fiftieth of the four named ones together.
 BALANCED = {"domain": {"snippets": 0.1, "articles": 0.6, "long reads": 0.3},
-            "lang": {"en": 0.5, "de": 0.17, "fr": 0.17, "es": 0.16}}
+            "lang": {"en": 0.5, "de": 0.17, "fr": 0.17, "es": 0.16, None: 0.02}}
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
