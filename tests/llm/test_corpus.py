@@ -200,3 +200,9 @@ def test_unlisted_languages_take_little_of_a_balanced_mix(spark):
     target = mixing.MixTarget({"lang": queries.BALANCED["lang"]}, share=0.5, epochs=1)
     got = {r.lang: r["count"] for r in mixing.mix(docs, F.lit("web"), target).groupBy("lang").count().collect()}
     assert 350 < got["en"] < 375 and sum(got.get(lang, 0) for lang in (None, "xx", "yy", "zz")) <= 15
+
+
+def test_texts_stay_if_no_language_is_known(spark, odd):
+    docs = odd.withColumn("lang", F.lit(None).cast("string"))
+    kept = language_id.keep_identified(docs, language_id.fit(docs)).collect()
+    assert len(kept) == 7 and {r.lang for r in kept} == {None}

@@ -130,15 +130,15 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """``docs`` without the rows whose text has no language. An ambiguous text stays: it is text. Where
-    ``lang_col`` is null, it becomes the predicted language."""
+    """``docs`` without the rows whose text has no language. An ambiguous text stays: it is text. So does any
+    with a letter if the model knows no language. Where ``lang_col`` is null, it becomes the predicted language."""
 
     @F.pandas_udf("string")
     def language(texts: pd.Series) -> pd.Series:
-        return pd.Series([model.predict(t)[0] for t in texts], dtype=object)
+        return pd.Series([model.predict(t)[0] if t and _LETTER.search(t) else None for t in texts], dtype=object)
 
     # Spark would push the filter below a deterministic column and so predict twice.
-    found = docs.withColumn("_predicted", language.asNondeterministic()(text_col)).where(F.col("_predicted") != UNDETERMINED)
+    found = docs.withColumn("_predicted", language.asNondeterministic()(text_col)).where("_predicted is not null")
     if lang_col in docs.columns:
-        found = found.withColumn(lang_col, F.coalesce(lang_col, "_predicted"))
+        found = found.withColumn(lang_col, F.coalesce(lang_col, F.nullif("_predicted", F.lit(UNDETERMINED))))
     return found.drop("_predicted")
