@@ -27,8 +27,11 @@ def identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of equal texts."""
-    return _staying(docs, exact_dedup.exact_duplicates(docs), "kept")
+    """Keeps one row of each group of equal texts, also where rows share an id or have none."""
+    # Saved, so that a row has the same number whenever it is read.
+    rows = WorkTables(spark, "exact-copies").save(docs.withColumn("_row", F.monotonically_increasing_id()))
+    kept = exact_dedup.exact_duplicates(rows, row_col="_row").where("kept").select("_row")
+    return rows.join(kept, "_row", "left_semi").drop("_row")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tideline.llm import (chat, embedding_neighbours, exact_dedup, html_text, language_id, mixing, pieces, queries,
                           similar_sets, token_counts, toxicity)
 
@@ -206,3 +207,10 @@ def test_texts_stay_if_no_language_is_known(spark, odd):
     docs = odd.withColumn("lang", F.lit(None).cast("string"))
     kept = language_id.keep_identified(docs, language_id.fit(docs)).collect()
     assert len(kept) == 7 and {r.lang for r in kept} == {None}
+
+
+def test_one_row_stays_of_equal_texts_that_share_an_id(spark):
+    rows = [(1, "a b"), (1, "a b"), (1, "other"), (None, "x"), (None, "x"), (None, "y"), (2, "ab")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.without_exact_copies(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "x"), (0, "y"), (1, "a b"), (1, "other")]

@@ -26,8 +26,9 @@ def _named(df: DataFrame, *cols: str) -> DataFrame:
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                     block_chars: int = 8192) -> DataFrame:
-    """One row per input row: doc_id, keep_id, group_size, kept, text_sha256.
+                     block_chars: int = 8192, row_col: str | None = None) -> DataFrame:
+    """One row per input row: doc_id, keep_id, group_size, kept, text_sha256, and ``row_col`` if given: a number
+    that tells rows apart even if they share an id.
 
     Texts are equal if they are identical once ASCII white space is deleted; a null text counts as empty. Of
     each group the row with the most characters in its original text stays, then the smallest id (null ids
@@ -35,7 +36,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     work = WorkTables(docs.sparkSession, "exact-dedup")
     text = F.coalesce(F.col(text_col), F.lit(""))
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.char_length(text).alias("n_chars"),
+    key_of_row = [F.col(row_col).alias("row")] if row_col else []
+    texts = docs.select(*key_of_row, F.col(id_col).alias("doc_id"), F.char_length(text).alias("n_chars"),
                         F.translate(text, BLANKS, "").alias("bare"))
     cut = F.regexp_extract_all("bare", F.lit(f"(?s).{{1,{block_chars}}}"), F.lit(0))
     blocks = F.when(F.col("bare") == "", F.array(F.lit(""))).otherwise(cut)
@@ -50,7 +52,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         seed += 1
 
     rows = work.save(texts.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", "n_chars",
+        F.col("row") if row_col else F.monotonically_increasing_id().alias("row"), "doc_id", "n_chars",
         F.sha2(F.col("bare").cast("binary"), 256).alias("text_sha256"),
         F.transform(blocks, key).alias("keys")))
     parts = work.save(
@@ -78,4 +80,5 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                        .select("blocks", "name", "group_size", F.col("best.doc_id").alias("keep_id"),
                                F.col("best.row").alias("keep_row")))
     return members.join(groups, ["blocks", "name"]).select(
-        "doc_id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"), "text_sha256")
+        "doc_id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"), "text_sha256",
+        *([F.col("row").alias(row_col)] if row_col else []))
