@@ -214,3 +214,16 @@ def test_one_row_stays_of_equal_texts_that_share_an_id(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     kept = corpus_pipeline.without_exact_copies(spark, docs, "").collect()
     assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "x"), (0, "y"), (1, "a b"), (1, "other")]
+
+
+def test_long_documents_do_not_end_a_mix(spark):
+    rows = [(100 * s + i, 5000 if i == 0 else 10, "en", f"s{s}") for s in range(20) for i in range(100)]
+    rows += [(10_000 + i, 1 + i * 37 % 300, "en", "mixed") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, size long, lang string, source string").withColumn("text", F.lit("w"))
+    target = mixing.MixTarget(share=0.1, epochs=1)
+    budget = int(0.1 * sum(r[1] for r in rows) / 21)
+    read = {r.doc_id for r in mixing.mix(docs, F.lit("web"), target, F.col("size")).collect()}
+    for source in {r[3] for r in rows}:
+        spent = sum(n for i, n, _, s in rows if s == source and i in read)
+        left_out = [n for i, n, _, s in rows if s == source and i not in read]
+        assert spent <= budget + 1 < spent + min(left_out) + 2

@@ -3,15 +3,17 @@
 Documents belong to the leaves of a tree of domains, languages and sources. A token budget flows down the
 tree by weight. A node that has too few tokens for its share takes what it has, and its siblings share the
 rest; only what all of them can't use goes back to the level above. Each leaf then reads its documents in
-epochs, each in its own seeded order, up to its budget: whole epochs first, then a prefix of the next.
+epochs, each in its own seeded order, up to its budget: whole epochs first, then of the next each document that
+still fits.
 
-The prefix of a leaf is one cut-off in that order, so that choosing documents is a comparison, and no text is
-moved and no leaf is gathered or sorted.
+What a leaf reads of that order is a few stretches, each with a largest size, so that choosing documents is a
+comparison, and no text is moved and no leaf is gathered or sorted.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -74,36 +76,59 @@ def leaf_budgets(leaves: DataFrame, target: MixTarget) -> DataFrame:
     return leaves.join(nodes.select(*LEVELS, F.round("budget").cast("long").alias("budget")), list(LEVELS))
 
 
+def _stretches(placed: DataFrame, left: DataFrame, work: WorkTables) -> DataFrame:
+    """What each leaf reads of ``placed`` (leaf, tokens, place) for its budget in ``left`` (leaf, rest): rows of leaf,
+    rest, after, until. Between these two places (null: no end), it reads the documents of up to ``rest`` tokens.
+
+    A stretch ends at a document that no longer fits. The next one spends what is left on smaller documents.
+    """
+    left, found = left.withColumn("after", F.lit(None).cast("long")), []
+    while not found or not left.isEmpty():
+        placed = work.save(placed.join(left, list(LEVELS)).where("tokens <= rest and (after is null or place > after)")
+                           .select(*LEVELS, "tokens", "place", "rest").withColumn("slot", F.shiftright("place", 50)))
+        slots = placed.groupBy(*LEVELS, "slot", "rest").agg(F.sum("tokens").alias("tokens"))
+        before = F.coalesce(F.sum("tokens").over(
+            Window.partitionBy(*LEVELS).orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        last = (slots.withColumn("before", before).where("before <= rest and before + tokens > rest")
+                .select(*LEVELS, "slot", "before"))
+        upto = F.col("before") + F.sum("tokens").over(Window.partitionBy(*LEVELS).orderBy("place"))
+        ends = (placed.join(last, [*LEVELS, "slot"]).withColumn("upto", upto).groupBy(*LEVELS)
+                .agg(F.min(F.when(F.col("upto") > F.col("rest"), F.col("place"))).alias("until"),
+                     F.coalesce(F.max(F.when(F.col("upto") <= F.col("rest"), F.col("upto"))), F.min("before")).alias("spent")))
+        found.append(work.save(left.join(ends, list(LEVELS), "left")))
+        left = found[-1].where("spent < rest").select(*LEVELS, (F.col("rest") - F.col("spent")).alias("rest"), F.col("until").alias("after"))
+        placed = placed.select(*LEVELS, "tokens", "place")
+    return reduce(DataFrame.unionByName, found).select(*LEVELS, "rest", "after", "until")
+
+
 def mix(docs: DataFrame, domain: Column, target: MixTarget = MixTarget(), tokens: Column | None = None) -> DataFrame:
     """``docs`` without the rows that the mix leaves out, with the column ``times_read`` (from 1 to epochs).
 
     ``docs`` needs doc_id, text, lang and source; null languages and sources are leaves of their own name
-    ``unknown``. ``tokens`` measures a document (default: its words). Rows with the same doc_id are read
-    equally often. A prefix never exceeds its budget; it falls short by less than one document. An empty table stays empty.
+    ``unknown``. ``tokens`` measures a document (default: its words). Rows with the same doc_id and
+    size are read equally often. No leaf exceeds its budget, or leaves a document out that would still fit. An empty
+    table stays empty.
     """
     work = WorkTables(docs.sparkSession, "mix")
     named = [F.coalesce(c.cast("string"), F.lit("unknown")).alias(n) for c, n in zip((domain, F.col("lang"), F.col("source")), LEVELS)]
-    sizes = work.save(docs.select("doc_id", *named, (count_words(F.col("text")) if tokens is None else tokens).alias("tokens")))
+    size = count_words(F.col("text")) if tokens is None else tokens
+    sizes = work.save(docs.select("doc_id", *named, size.alias("tokens")))
     leaves = work.save(sizes.groupBy(*LEVELS).agg(F.sum("tokens").alias("tokens")).where("tokens > 0"))
     whole = F.floor(F.col("budget") / F.col("tokens"))
     budgets = work.save(leaf_budgets(leaves, target).select(
         *LEVELS, whole.alias("whole"), (F.col("budget") - whole * F.col("tokens")).alias("rest")))
 
-    place = F.xxhash64(F.lit(target.seed), "whole", "doc_id")
-    slot = F.shiftright("place", 50)
-    placed = sizes.join(budgets.where("rest > 0"), list(LEVELS)).withColumn("place", place).withColumn("slot", slot)
-    slots = placed.groupBy(*LEVELS, "slot", "rest").agg(F.sum("tokens").alias("tokens"))
-    before = F.coalesce(F.sum("tokens").over(
-        Window.partitionBy(*LEVELS).orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    last = (slots.withColumn("before", before).where("before <= rest and before + tokens > rest")
-            .select(*LEVELS, "slot", "before"))
-    upto = F.col("before") + F.sum("tokens").over(Window.partitionBy(*LEVELS).orderBy("place"))
-    first_out = (placed.join(last, [*LEVELS, "slot"]).withColumn("upto", upto).where("upto > rest")
-                 .groupBy(*LEVELS).agg(F.min("place").alias("first_out")))
-    rule = work.save(budgets.join(first_out, list(LEVELS), "left").select(
-        *[F.col(n).alias(f"_{n}") for n in LEVELS], F.col("whole").alias("_whole"), F.col("first_out").alias("_first_out")))
+    placed = sizes.join(budgets.where("rest > 0"), list(LEVELS)).select(
+        *LEVELS, "tokens", F.xxhash64(F.lit(target.seed), "whole", "doc_id").alias("place"))
+    stretches = (_stretches(placed, budgets.where("rest > 0").select(*LEVELS, "rest"), work)
+                 .groupBy(*LEVELS).agg(F.collect_list(F.struct("after", "until", "rest")).alias("stretches")))
+    rule = work.save(budgets.join(stretches, list(LEVELS), "left").select(
+        *[F.col(n).alias(f"_{n}") for n in LEVELS], F.col("whole").alias("_whole"), F.col("stretches").alias("_stretches")))
 
     leaf = [c.eqNullSafe(F.col(f"_{n}")) for c, n in zip((F.coalesce(c.cast("string"), F.lit("unknown")) for c in (domain, F.col("lang"), F.col("source"))), LEVELS)]
-    in_prefix = F.coalesce(F.xxhash64(F.lit(target.seed), "_whole", "doc_id") < F.col("_first_out"), F.lit(False))
-    return (docs.join(rule, leaf[0] & leaf[1] & leaf[2]).withColumn("times_read", (F.col("_whole") + in_prefix.cast("int")).cast("int"))
-            .where("times_read > 0").drop("_domain", "_lang", "_source", "_whole", "_first_out"))
+    place = F.xxhash64(F.lit(target.seed), "_whole", "doc_id")
+    holds = lambda s: (s["after"].isNull() | (place > s["after"])) & (s["until"].isNull() | (place < s["until"]))
+    most = F.get(F.filter("_stretches", holds), F.lit(0))["rest"]
+    in_stretch = F.coalesce(most.isNotNull() & (size <= most), F.lit(False))
+    return (docs.join(rule, leaf[0] & leaf[1] & leaf[2]).withColumn("times_read", (F.col("_whole") + in_stretch.cast("int")).cast("int"))
+            .where("times_read > 0").drop("_domain", "_lang", "_source", "_whole", "_stretches"))
