@@ -227,3 +227,15 @@ def test_long_documents_do_not_end_a_mix(spark):
         spent = sum(n for i, n, _, s in rows if s == source and i in read)
         left_out = [n for i, n, _, s in rows if s == source and i not in read]
         assert spent <= budget + 1 < spent + min(left_out) + 2
+
+
+def test_furniture_without_an_end_tag_ends_where_html_ends_it():
+    text = lambda html: "".join(t for _, t, _ in html_text.events(html))
+    assert text('<p class="notice">Note<p>Body</p>') == "Body"
+    assert text('<p class=notice><b>Note<div>Body</div>') == "Body"
+    assert text('<div><p class=notice>Note</i> more</div>Body') == "Body"
+    assert text('<ul><li class=ad>Buy<ul><li>this<li>that</ul><div>now</div> and<li>Item</ul>Body') == "ItemBody"
+    assert text('<ul><li>Item<li class=ad>Buy<p>now</ul>Body') == "ItemBody"
+    assert text('<table><tr><td class=ad>Buy<table><tr><td>now</table> and<td>Cell</table>Body') == "CellBody"
+    assert text('<dl><dt class=ad>Buy<dd>Text</dl><p class=ad>Buy<p class=ad>now</p>Body') == "TextBody"
+    assert text('<div class=ad>Buy<div>now</div><p>and</div>Body') == "Body"

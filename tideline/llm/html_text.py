@@ -39,13 +39,66 @@ INLINE = {
 }
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
+_CELLS = {"td", "th", "tr", "thead", "tbody", "tfoot"}
+#: Elements whose end tag may be left out, and the start tags that end them then.
+ENDED_BY = {
+    "p": _CELLS | {
+        "address", "article", "aside", "blockquote", "center", "details", "dialog", "dir", "div", "dl", "dd", "dt", "fieldset",
+        "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "li", "main", "menu",
+        "nav", "ol", "p", "pre", "search", "section", "summary", "table", "ul"},
+    "li": _CELLS | {"li"}, "dt": _CELLS | {"dt", "dd"}, "dd": _CELLS | {"dt", "dd"},
+    "td": _CELLS, "th": _CELLS, "tr": _CELLS - {"td", "th"}, **dict.fromkeys(("thead", "tbody", "tfoot"), {"thead", "tbody", "tfoot"}),
+    "option": {"option", "optgroup"}, "optgroup": {"optgroup"},
+}
+#: Elements within which a start tag ends nothing outside.
+_WALLS = {
+    "article", "aside", "blockquote", "button", "details", "dl", "fieldset", "figure", "footer", "form", "header", "main", "menu",
+    "nav", "object", "ol", "section", "table", "ul",
+}
+
 Event = tuple[str, str, bool]  # kind ("word" kinds are the enclosing element), text or "", inside a root
 
 
+class _Unclosed:
+    """An element whose end tag may be missing, and the blocks open in it; ``around`` counts those open outside."""
+
+    def __init__(self, name: str, around: Counter[str]):
+        self.name, self.around = name, around
+        self.walls = {"table"} if name in _CELLS else _WALLS
+        self.inner: list[str] = []
+        self.count: Counter[str] = Counter()
+        self.walled = 0
+
+    def ended_before(self, closing: str, name: str) -> bool:
+        """Whether the element has ended when this tag comes, which then belongs to what follows."""
+        if not closing:
+            if name in ENDED_BY[self.name] and not self.walled:
+                return True
+            if name not in INLINE | VOID:
+                self.inner.append(name)
+                self.count[name] += 1
+                self.walled += name in self.walls
+            return False
+        if self.count[name]:
+            last = ""
+            while last != name:
+                last = self.inner.pop()
+                self.count[last] -= 1
+                self.walled -= last in self.walls
+            return False
+        return name != self.name and name not in INLINE and self.around[name] > 0 and not self.count["table"]
+
+    def ended_by(self, closing: str, name: str) -> bool:
+        """Whether this is the element's own end tag."""
+        return bool(closing) and name == self.name and not self.walled
+
+
 def events(html: str) -> Iterator[Event]:
     """Tags and runs of text in page order. A tag is ``<name`` or ``</name`` without text; a run of text has
     the name of the block that holds it."""
     at, skipped, depth, roots, block = 0, "", 0, 0, "body"
+    around: Counter[str] = Counter()
+    unclosed = None
     for m in _TAG.finditer(html):
         if not skipped and m.start() > at:
             yield block, html[at:m.start()], roots > 0
@@ -54,17 +107,28 @@ def events(html: str) -> Iterator[Event]:
         if not name:
             continue
         if skipped and not (name in ROOTS and not closing):  # content never lies in furniture that was left open
-            if name == skipped:
+            if unclosed:
+                if unclosed.ended_by(closing, name):
+                    skipped, unclosed = "", None
+                    continue
+                if unclosed.ended_before(closing, name):
+                    skipped, unclosed = "", None
+            elif name == skipped:
                 depth += -1 if closing else 1
                 skipped = skipped if depth else ""
-            continue
-        skipped = ""
+                continue
+            if skipped:
+                continue
+        skipped, unclosed = "", None
         if not closing and name not in VOID:
             named = {w for found in _NAMED.findall(m[4]) for w in re.split(r"[^a-z]+", "".join(found).lower())} if m[4] else set()
             if name in FURNITURE or name == "header" and not roots or name not in ROOTS | {"html", "body"} and named & FURNITURE_NAMES:
                 skipped, depth = name, 1
+                unclosed = _Unclosed(name, around) if name in ENDED_BY else None
                 yield f"<{name}", "", roots > 0
                 continue
+        if name not in INLINE and name not in VOID:
+            around[name] = max(0, around[name] + (-1 if closing else 1))
         if name in ROOTS:
             roots = max(0, roots + (-1 if closing else 1))
         if name not in INLINE and name != "br":
