@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.llm import embedding_neighbours, exact_dedup, html_text, language_id, mixing, pieces, similar_sets, token_counts, toxicity
-from tideline.llm.work import fold
+from tideline.llm import (byte_pairs, embedding_neighbours, exact_dedup, html_text, language_id, mixing, pieces, similar_sets,
+                          token_counts, toxicity, vector_codes)
+from tideline.llm.work import WorkTables, fold
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -82,3 +83,18 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with its group of texts that share at least 85% of their runs of four words."""
     return similar_sets.similar_documents(table(spark, data_dir, "documents"), words=4, percent=85)
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector as a code of four bytes, with its error and that of its whole label."""
+    codes, books = vector_codes.compress(table(spark, data_dir, "embeddings"))
+    errors = WorkTables(spark, "label-errors").save(codes.groupBy(F.col("label").alias("of")).agg(F.try_sum("error").alias("label_error")))
+    return codes.join(errors, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.digest(books)).alias("codebooks_sha256"))
+
+
+def byte_pair_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's byte-level BPE ids and of what they decode to."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    decoded = byte_pairs.decode(byte_pairs.encode(table(spark, data_dir, "documents"), ranks), ranks)
+    return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
