@@ -19,20 +19,28 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tideline.llm.work import WorkTables
+
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|title|noscript|textarea|template|iframe|svg)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S | re.I)
-_NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+    r"|<(/?)([a-z][a-z0-9:-]*+)((?:=\s*+(?:\"[^\"]*\"|'[^']*')|[^<>]|<(?![a-z!?/]))*+)>|<[!?/][^<>]*+>", re.S | re.I)
+_NAMED = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: Elements that hold the content of a page that has them.
 ROOTS = {"article", "main"}
 #: Elements that are never content.
 FURNITURE = {"nav", "footer", "aside", "form", "button", "select", "menu", "dialog"}
-#: Words in a class, id or role that name furniture, whatever the element.
+#: Words in a class, id or role that name furniture.
 FURNITURE_NAMES = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "contentinfo",
     "cookie", "cookies", "disqus", "footer", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "pagination",
     "popup", "promo", "related", "search", "share", "sharing", "sidebar", "social", "sponsored", "subscribe", "widget",
 }
+#: Words that may stand beside those in a longer name, such as ``site-footer`` or ``comment-list``.
+_BESIDE = {
+    "area", "bar", "block", "bottom", "box", "buttons", "container", "content", "form", "global", "inner", "item", "items", "left", "links",
+    "list", "main", "page", "post", "posts", "primary", "right", "section", "site", "top", "wrap", "wrapper",
+}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
     "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
@@ -59,6 +67,18 @@ _WALLS = {
 Event = tuple[str, str, bool]  # kind ("word" kinds are the enclosing element), text or "", inside a root
 
 
+def _named_furniture(attributes: str, in_root: bool) -> bool:
+    """Whether a class, role or id says that an element is furniture. Inside the content, ids are anchors of its
+    sections, and only one that names reader comments counts."""
+    for attribute, *value in _NAMED.findall(attributes):
+        for name in "".join(value).lower().split():
+            words = set(re.findall("[a-z]+", name))
+            said = words & ({"comment", "comments", "disqus"} if in_root and attribute.lower() == "id" else FURNITURE_NAMES)
+            if said and words <= FURNITURE_NAMES | _BESIDE:
+                return True
+    return False
+
+
 class _Unclosed:
     """An element whose end tag may be missing, and the blocks open in it; ``around`` counts those open outside."""
 
@@ -121,8 +141,8 @@ def events(html: str) -> Iterator[Event]:
                 continue
         skipped, unclosed = "", None
         if not closing and name not in VOID:
-            named = {w for found in _NAMED.findall(m[4]) for w in re.split(r"[^a-z]+", "".join(found).lower())} if m[4] else set()
-            if name in FURNITURE or name == "header" and not roots or name not in ROOTS | {"html", "body"} and named & FURNITURE_NAMES:
+            if (name in FURNITURE or name == "header" and not roots
+                    or m[4] and name not in ROOTS | _HEADINGS | {"html", "body"} and _named_furniture(m[4], roots > 0)):
                 skipped, depth = name, 1
                 unclosed = _Unclosed(name, around) if name in ENDED_BY else None
                 yield f"<{name}", "", roots > 0
@@ -148,24 +168,26 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame([(kind, inside, n) for (kind, inside), n in seen.items()], columns=["kind", "inside", "n"])
 
 
-def learn_scores(pages: DataFrame, html_col: str = "html", kinds: int = 2000) -> dict[str, float]:
+def learn_scores(pages: DataFrame, html_col: str = "html") -> dict[str, float]:
     """Scores of words by the block that holds them (0.5 to 8) and of tags (-4 to -0.05), from all pages with
-    a single content element. Only one count per kind of word or tag comes to the driver, the ``kinds`` most
-    common; the others have the scores of kinds that were never seen."""
-    counted = (pages.select(F.col(html_col).alias("html")).dropna().mapInPandas(_count, "kind string, inside boolean, n long")
-               .groupBy("kind").agg(F.sum(F.when(F.col("inside"), F.col("n"))).alias("inside"), F.sum("n").alias("n"))
-               .orderBy(F.desc("n"), "kind").limit(kinds).collect())
-    odds = {r.kind: log(((r.inside or 0) + 1) / (r.n - (r.inside or 0) + 1)) for r in counted}
+    a single content element. Only one count per kind of word or tag comes to the driver; kinds that make up less than a
+    hundred-thousandth of all have the scores of kinds that were never seen."""
+    counted = WorkTables(pages.sparkSession, "page-scores").save(
+        pages.select(F.col(html_col).alias("html")).dropna().mapInPandas(_count, "kind string, inside boolean, n long")
+        .groupBy("kind").agg(F.sum(F.when(F.col("inside"), F.col("n"))).alias("inside"), F.sum("n").alias("n")))
+    total = counted.agg(F.sum("n")).first()[0] or 0
+    odds = {r.kind: log(((r.inside or 0) + 1) / (r.n - (r.inside or 0) + 1)) for r in counted.where(F.col("n") * 100_000 >= total).collect()}
     return {k: min(-0.05, max(-4.0, x)) if k[0] == "<" else max(0.5, min(8.0, x)) for k, x in odds.items()}
 
 
 def main_text(html: str | None, scores: dict[str, float]) -> str:
     """The text of the best region: blocks in page order on lines of their own, white space turned into single
-    spaces, character references decoded. Empty if the page has no text."""
+    spaces, character references decoded. Tags without a score cost next to nothing, so that rare elements of an
+    article stay. Empty if the page has no text."""
     found = list(events(html or ""))
     best, begin, end, total, start = 0.0, 0, 0, 0.0, 0
     for i, (kind, text, _) in enumerate(found):
-        total += scores.get(kind, 1.0) * len(text.split()) if text else scores.get(kind, -0.5)
+        total += scores.get(kind, 1.0) * len(text.split()) if text else scores.get(kind, -0.05)
         if total > best:
             best, begin, end = total, start, i + 1
         if total <= 0:
