@@ -5,13 +5,13 @@ that equal blocks, and only they, have equal integer names. Adjacent names are t
 again, until one name stands for the whole text. Two texts are equal if they have as many blocks and the same
 last name: no hash decides.
 
-Block contents travel once, to be sorted. A document finds its blocks' names again by a 64-bit key, which is
+Block contents travel once, to be sorted. A document finds its blocks' names again by a 128-bit key, which is
 first proven to differ between all distinct blocks; should two ever share a key, another seed is taken.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.llm.work import WorkTables
@@ -20,6 +20,11 @@ from tideline.llm.work import WorkTables
 BLANKS = " \t\n\x0b\x0c\r"
 
 
+def block_key(seed: int, block: Column) -> Column:
+    """Two 64-bit hashes: enough to tell any number of blocks apart."""
+    return F.struct(F.xxhash64(F.lit(2 * seed), block).alias("first"), F.xxhash64(block, F.lit(2 * seed + 1)).alias("second"))
+
+
 def _named(df: DataFrame, *cols: str) -> DataFrame:
     """The distinct values of ``cols``, sorted within each partition and numbered without a repeat."""
     return df.select(*cols).distinct().sortWithinPartitions(*cols).withColumn("name", F.monotonically_increasing_id())
@@ -44,7 +49,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     seed = 0
     while True:
-        key = lambda block: F.xxhash64(F.lit(seed), block)
+        key = lambda block: block_key(seed, block)
         names = work.save(_named(texts.select(F.explode(blocks).alias("block")), "block")
                           .select(key(F.col("block")).alias("key"), "name"))
         if names.groupBy("key").count().where("count > 1").isEmpty():
