@@ -21,11 +21,14 @@ from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
 BUCKETS = 1 << 15
-_LETTER = re.compile(r"[^\W\d_]")
 _LETTERS_ONLY = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 _PIECE = 1 << 20
 
 
+def has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
+
+
 def gram_buckets(text: str) -> Iterator[np.ndarray]:
     """Hashed 2-, 3- and 4-grams of a text's letters in UTF-8, a megabyte of text at a time."""
     raw = b" " + b" ".join(text.lower().encode("utf-8", "replace").translate(_LETTERS_ONLY).split()) + b" "
@@ -75,7 +78,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """(language, score from 0 to 1, ambiguous); ``und`` for a text that is null or has no letter."""
-        if not self.languages or text is None or not _LETTER.search(text):
+        if not self.languages or text is None or not has_letter(text):
             return UNDETERMINED, 0.0, False
         if len(self.languages) == 1:
             return self.languages[0], 1.0, False
@@ -135,7 +138,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text
 
     @F.pandas_udf("string")
     def language(texts: pd.Series) -> pd.Series:
-        return pd.Series([model.predict(t)[0] if t and _LETTER.search(t) else None for t in texts], dtype=object)
+        return pd.Series([model.predict(t)[0] if t and has_letter(t) else None for t in texts], dtype=object)
 
     # Spark would push the filter below a deterministic column and so predict twice.
     found = docs.withColumn("_predicted", language.asNondeterministic()(text_col)).where("_predicted is not null")
