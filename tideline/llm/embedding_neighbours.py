@@ -20,15 +20,22 @@ from tideline.llm.work import WorkTables
 _STEP = 16
 
 
+def unit(vectors: np.ndarray) -> np.ndarray:
+    """Vectors of length 1. Scaled by the largest component first, so that no norm overflows or vanishes."""
+    vectors = vectors / np.abs(vectors).max(1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def leading_basis(vectors: np.ndarray) -> np.ndarray:
-    """Orthonormal columns, the direction with the largest second moment first."""
+    """Orthonormal columns, the direction with the largest second moment of unit vectors first."""
+    vectors = unit(vectors)
     return np.linalg.eigh(vectors.T @ vectors)[1][:, ::-1]
 
 
 def linked(x: np.ndarray, y: np.ndarray, basis: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(rows of x, rows of y, matrix between them that is true where the cosine is at least ``threshold``)."""
-    unit = [v / np.linalg.norm(v, axis=1, keepdims=True) for v in (x, y)]
-    a, b = unit[0] @ basis, unit[1] @ basis
+    x, y = unit(x), unit(y)
+    a, b = x @ basis, y @ basis
     rest = [np.sqrt(np.maximum(0, np.cumsum((v * v)[:, ::-1], axis=1)[:, ::-1])) for v in (a, b)]
     rows, cols, total = np.arange(len(x)), np.arange(len(y)), np.zeros((len(x), len(y)))
     for at in range(0, basis.shape[1], _STEP):
@@ -40,7 +47,7 @@ def linked(x: np.ndarray, y: np.ndarray, basis: np.ndarray, threshold: float) ->
         rows, cols, total = rows[keep[0]], cols[keep[1]], total[np.ix_(*keep)]
         if not len(rows):
             break
-    return rows, cols, unit[0][rows] @ unit[1][cols].T >= threshold
+    return rows, cols, x[rows] @ y[cols].T >= threshold
 
 
 def near_duplicates(vectors: DataFrame, threshold: float = 0.93, id_col: str = "vec_id", vector_col: str = "embedding",
