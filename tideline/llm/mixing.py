@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tideline.llm.work import WorkTables
+from tideline.llm.work import WorkTables, free_name
 
 LEVELS = ("domain", "lang", "source")
 
@@ -101,8 +101,10 @@ def _stretches(placed: DataFrame, left: DataFrame, work: WorkTables) -> DataFram
     return reduce(DataFrame.unionByName, found).select(*LEVELS, "rest", "after", "until")
 
 
-def mix(docs: DataFrame, domain: Column, target: MixTarget = MixTarget(), tokens: Column | None = None) -> DataFrame:
-    """``docs`` without the rows that the mix leaves out, with the column ``times_read`` (from 1 to epochs).
+def mix(docs: DataFrame, domain: Column, target: MixTarget = MixTarget(), tokens: Column | None = None,
+        times_col: str = "times_read") -> DataFrame:
+    """``docs`` without the rows that the mix leaves out, with the column ``times_col`` (from 1 to epochs), in place of
+    one that has its name.
 
     ``docs`` needs doc_id, text, lang and source; null languages and sources are leaves of their own name
     ``unknown``. ``tokens`` measures a document (default: its words). Rows with the same doc_id and
@@ -122,13 +124,15 @@ def mix(docs: DataFrame, domain: Column, target: MixTarget = MixTarget(), tokens
         *LEVELS, "tokens", F.xxhash64(F.lit(target.seed), "whole", "doc_id").alias("place"))
     stretches = (_stretches(placed, budgets.where("rest > 0").select(*LEVELS, "rest"), work)
                  .groupBy(*LEVELS).agg(F.collect_list(F.struct("after", "until", "rest")).alias("stretches")))
-    rule = work.save(budgets.join(stretches, list(LEVELS), "left").select(
-        *[F.col(n).alias(f"_{n}") for n in LEVELS], F.col("whole").alias("_whole"), F.col("stretches").alias("_stretches")))
+    own = free_name(docs, "rule")
+    rule = work.save(budgets.join(stretches, list(LEVELS), "left").select(F.struct(*LEVELS, "whole", "stretches").alias(own)))
+    of = lambda name: F.col(f"{own}.{name}")
 
-    leaf = [c.eqNullSafe(F.col(f"_{n}")) for c, n in zip((F.coalesce(c.cast("string"), F.lit("unknown")) for c in (domain, F.col("lang"), F.col("source"))), LEVELS)]
-    place = F.xxhash64(F.lit(target.seed), "_whole", "doc_id")
+    names = (F.coalesce(c.cast("string"), F.lit("unknown")) for c in (domain, F.col("lang"), F.col("source")))
+    leaf = [c.eqNullSafe(of(n)) for c, n in zip(names, LEVELS)]
+    place = F.xxhash64(F.lit(target.seed), of("whole"), "doc_id")
     holds = lambda s: (s["after"].isNull() | (place > s["after"])) & (s["until"].isNull() | (place < s["until"]))
-    most = F.get(F.filter("_stretches", holds), F.lit(0))["rest"]
+    most = F.get(F.filter(of("stretches"), holds), F.lit(0))["rest"]
     in_stretch = F.coalesce(most.isNotNull() & (size <= most), F.lit(False))
-    return (docs.join(rule, leaf[0] & leaf[1] & leaf[2]).withColumn("times_read", (F.col("_whole") + in_stretch.cast("int")).cast("int"))
-            .where("times_read > 0").drop("_domain", "_lang", "_source", "_whole", "_stretches"))
+    return (docs.join(rule, leaf[0] & leaf[1] & leaf[2]).withColumn(times_col, (of("whole") + in_stretch.cast("int")).cast("int"))
+            .where(F.col(times_col) > 0).drop(own))

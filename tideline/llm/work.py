@@ -24,6 +24,13 @@ class WorkTables:
         return self.spark.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``df`` has it."""
+    while name.lower() in map(str.lower, df.columns):
+        name += "_"
+    return name
+
+
 def fold(doc_id: Column, folds: int) -> Column:
     """A row's fold, from 0 to folds - 1: the CRC-32 of its id as text; 0 where the id is null."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds, F.lit(0))
