@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import time
 
 import numpy as np
 import pytest
@@ -239,3 +240,48 @@ def test_furniture_without_an_end_tag_ends_where_html_ends_it():
     assert text('<table><tr><td class=ad>Buy<table><tr><td>now</table> and<td>Cell</table>Body') == "CellBody"
     assert text('<dl><dt class=ad>Buy<dd>Text</dl><p class=ad>Buy<p class=ad>now</p>Body') == "TextBody"
     assert text('<div class=ad>Buy<div>now</div><p>and</div>Body') == "Body"
+
+
+def test_main_text_keeps_all_parts_of_an_article():
+    scores = {"p": 8.0, "<p": -0.05, "</p": -0.05, "</article": -4.0, "<nav": -4.0}
+    page = ("<nav>Menu</nav><article><p>Some words here.</p><h2 id='search'>Search</h2><section id=notice class='search-results-explained'><p>How</p></section>"
+            "<table><caption>Sizes</caption><tr><td>1<td>2</table><ul><li>one<li>two</ul><pre>a  b</pre></article><div class='site-footer'>End</div>")
+    assert html_text.main_text(page, scores) == "Some words here.\nSearch\nHow\nSizes\n1\n2\none\ntwo\na b"
+    assert html_text.main_text('<p title="5" tall">wide</p> <a href="x>y">more</a>', {}) == "wide\nmore"
+
+
+@pytest.mark.parametrize("junk", ["<b ", "</b ", '<b c="', "<b c='\"", "<!", "< ", "<b =", "<!--", "<script>"])
+def test_broken_pages_take_linear_time(junk):
+    start = time.time()
+    html_text.main_text(junk * (1_000_000 // len(junk)), {})
+    assert time.time() - start < 10
+
+
+def test_exact_duplicates_whose_blocks_share_half_a_key(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "block_key", lambda seed, block: F.struct(F.lit(0).alias("first"), F.xxhash64(block).alias("second")))
+    docs = spark.createDataFrame([(1, "a b"), (2, "ab"), (3, "c")], "doc_id long, text string")
+    assert {r.doc_id: r.keep_id for r in exact_dedup.exact_duplicates(docs).collect()} == {1: 1, 2: 1, 3: 3}
+
+
+def test_number_signs_are_no_letters():
+    assert not any(map(language_id.has_letter, ("½ ² ①", "12 _!", ""))) and language_id.has_letter("1 é")
+
+
+def test_links_of_very_large_and_very_small_vectors(spark):
+    rows = [(0, [1e200, 1e200], 1), (1, [1e-200, 1e-200], 1), (2, [1.0, 1.0], 1), (3, [1.0, -1.0], 1)]
+    got = embedding_neighbours.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert {r.vec_id: r.n_links for r in got.collect()} == {0: 2, 1: 2, 2: 2, 3: 0}
+
+
+def test_stages_keep_columns_whose_names_clash(spark):
+    """Every stage but the last returns the columns it got, whatever they are called."""
+    names = ["row", "kept", "rule", "times", "times_read", "_whole", "_row"]
+    texts = ["the cat sat on the mat by the door", "the cat  sat on the mat by the door", "ein hund lief durch den wald", None, "", "12"]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t or "")) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string, n_chars int")
+    for name in names:
+        docs = docs.withColumn(name, F.lit(7))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns and kept.where(" or ".join(f"{n} <> 7" for n in names)).isEmpty(), name
+        assert {r.doc_id for r in kept.collect()} >= ({2} if name != "mix" else set())
