@@ -128,17 +128,24 @@ def _candidates(rare: DataFrame, many: DataFrame, percent: int, work: WorkTables
 
     ``rare`` has grp, n (size of the set), rare (its shingles by which it can be found, in order) and outline;
     ``many`` has the groups with more than one member.
+
+    The smaller of two similar sets meets the other within even fewer of its own rarest shingles. Its entries for
+    those have ``least``, the smallest size of such a set, and only they ask the others. So documents that have but a
+    common passage rarely meet: it comes late in the order of each.
     """
+    asks = F.expr(f"place <= n - ceil(n * {2 * percent} / {100 + percent})")
     matrix = (rare.select("grp", "n", F.posexplode("rare").alias("place", "shingle")).repartition("shingle")
-              .groupBy("shingle", "grp").agg(F.min("n").alias("low"), F.max("n").alias("high"), F.max("place").alias("place")))
-    a, b = matrix.alias("a"), matrix.alias("b")
-    fits = (F.col("a.high") * 100 >= F.col("b.low") * percent) & (F.col("b.high") * 100 >= F.col("a.low") * percent)
+              .groupBy("shingle", "grp").agg(F.min("n").alias("low"), F.max("n").alias("high"), F.max("place").alias("place"),
+                                             F.min(F.when(asks, F.col("n"))).alias("least")))
+    a, b = matrix.where("least is not null").alias("a"), matrix.alias("b")
+    fits = ((F.col("a.least") <= F.col("b.high")) & (F.col("a.high") * 100 >= F.col("b.low") * percent)
+            & F.expr("a.grp <> b.grp and (a.grp < b.grp or b.least is null or b.least > a.high)"))
     # Two single sets share at most what they share up to their last common rare shingle and all that follows it.
     after = lambda side: F.max(f"{side}.high") - F.max(f"{side}.place") - 1
     shared = F.count("*") + F.least(after("a"), after("b"))
     large = lambda side: many.select(F.col("grp").alias(side), F.lit(True).alias(f"many_{side}"))
-    pairs = (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.grp") < F.col("b.grp")) & fits)
-             .groupBy(F.col("a.grp").alias("one"), F.col("b.grp").alias("two"))
+    pairs = (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & fits)
+             .groupBy(F.least("a.grp", "b.grp").alias("one"), F.greatest("a.grp", "b.grp").alias("two"))
              .agg(shared.alias("shared"), F.max(F.col("a.high") + F.col("b.high")).alias("both"))
              .join(large("one"), "one", "left").join(large("two"), "two", "left")
              .where(F.expr(f"many_one or many_two or shared * {100 + percent} >= both * {percent}")).select("one", "two"))
