@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("request_feed", "crash_feed", "trip_feed", "source_specs", "task_attempts")
+TABLES = ("request_feed", "crash_feed", "trip_feed", "source_specs", "task_attempts", "request_feed_next")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -34,6 +34,8 @@ CASES = [
     (SJ.key_presence_by_run, R.KEY_PRESENCE_BY_RUN_SQL),
     (SJ.repeated_keys, R.REPEATED_KEYS_SQL),
     (SJ.run_lateness, R.RUN_LATENESS_SQL),
+    (SJ.source_window_report, R.SOURCE_WINDOW_REPORT_SQL),
+    (RJ.validated_request_ingest, R.VALIDATED_REQUESTS_SQL),
     (O.failure_summary, R.FAILURE_SUMMARY_SQL),
     (XJ.source_daily, R.SOURCE_DAILY_SQL),
     (XJ.crash_severity_daily, R.CRASH_SEVERITY_DAILY_SQL),

@@ -72,11 +72,11 @@ def arrival(order: Sequence[str] = ARRIVAL_ORDER) -> Column:
     return F.struct(*[F.col(c) for c in order])
 
 
-def typed_request_rows(feed: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+def typed_request_rows(feed: DataFrame, order: Sequence[str] = ARRIVAL_ORDER, keyed_only: bool = True) -> DataFrame:
     """Every fetched service-request row typed into the landing columns, before any upsert.
 
-    Keeps run_id, page_no and row_no (the delivery position) and an ``_arrival`` struct; drops rows
-    whose key is absent, null or ``""``. Timestamps that do not parse become NULL; text is unchanged.
+    Keeps run_id, page_no and row_no (the delivery position) and an ``_arrival`` struct; with ``keyed_only`` drops
+    rows whose key is absent, null or ``""``. Timestamps that do not parse become NULL; text is unchanged.
     """
     j = F.col("j")
     parsed = feed.select(
@@ -101,7 +101,7 @@ def typed_request_rows(feed: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) ->
         F.col("fetched_at").alias("_loaded_at"),
         "_arrival",
     )
-    return drop_keyless(rows, "unique_key", drop_empty=True)
+    return drop_keyless(rows, "unique_key", drop_empty=True) if keyed_only else rows
 
 
 def land_typed(rows: DataFrame, columns: Sequence[str] = TYPED_COLUMNS) -> DataFrame:
@@ -140,13 +140,14 @@ def envelope_rows(feed: DataFrame, specs: Sequence[SourceSpec], keyed_only: bool
     j = F.col("j")
     rows = feed.where(F.col("source").isin(*names)) if configured_only else feed
     parsed = rows.select(
-        "source", "run_id", "interval_start", "page_no", "row_no", "fetched_at", "payload",
+        "source", "run_id", "interval_start", "interval_end", "page_no", "row_no", "fetched_at", "payload",
         json_fields(F.col("payload"), fields).alias("j"),
     )
     out = parsed.select(
         "source",
         "run_id",
         "interval_start",
+        "interval_end",
         "page_no",
         "row_no",
         _case(specs, lambda s: j[s.primary_key]).alias("key"),

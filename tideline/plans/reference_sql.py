@@ -306,3 +306,27 @@ FROM task_attempts GROUP BY ALL"""
 STREAMING_LANDING_SQL = f"""WITH env AS ({LAND_ENVELOPES_SQL})
 SELECT source, key, freshness_at, raw, _loaded_at FROM env
 QUALIFY row_number() OVER (PARTITION BY source, key ORDER BY _loaded_at DESC, run_id DESC, page_no DESC, row_no DESC) = 1"""
+
+SOURCE_WINDOW_REPORT_SQL = f"""
+WITH feeds AS {_ALL_FEEDS},
+j AS (SELECT f.*, s.where_filter, s.dataset_id, s.freshness_field, {_OBJ} AS j FROM feeds f JOIN source_specs s ON f.source = s.name),
+e AS (SELECT *, {_ts(_first_present("json_extract_string(j, '$.\"' || ltrim(freshness_field, ':') || '\"')", "json_extract_string(j, '$.\"' || freshness_field || '\"')"))} AS fresh,
+  json_extract_string(j, '$."' || split_part(where_filter, '=', 1) || '"') AS filtered, trim(split_part(where_filter, '=', 2), '''') AS wanted FROM j),
+env AS (SELECT l.*, s.dataset_id FROM ({LAND_ENVELOPES_SQL}) l JOIN source_specs s ON l.source = s.name),
+newest AS (SELECT dataset_id, max(freshness_at) AS newest FROM (SELECT * FROM env
+  QUALIFY row_number() OVER (PARTITION BY dataset_id, key ORDER BY _loaded_at DESC, run_id DESC, page_no DESC, row_no DESC) = 1) GROUP BY ALL)
+SELECT source, interval_start, interval_end, count(*) AS fetched_rows, count(*) FILTER (WHERE fresh IS NULL) AS no_freshness,
+  count(*) FILTER (WHERE fresh < interval_start OR fresh >= interval_end) AS outside_window,
+  count(*) FILTER (WHERE where_filter IS NOT NULL AND filtered IS DISTINCT FROM wanted) AS outside_filter,
+  coalesce(any_value(newest) > interval_start, false) AS gate_open
+FROM e LEFT JOIN newest USING (dataset_id) GROUP BY source, interval_start, interval_end"""
+
+VALIDATED_REQUESTS_SQL = f"""
+WITH feeds AS (SELECT DISTINCT * FROM (FROM request_feed UNION ALL FROM request_feed_next) WHERE source = 'service_requests'),
+rows AS (SELECT run_id, page_no, row_no, fetched_at, nullif({_field('unique_key')}, '') AS unique_key,
+  {_ts(_field('created_date'))} AS created_date, {_field('complaint_type')} AS complaint_type FROM (SELECT *, {_OBJ} AS j FROM feeds)),
+judged AS (SELECT *, list_filter([CASE WHEN unique_key IS NULL THEN 'no_key' END, CASE WHEN created_date IS NULL THEN 'no_created_date' END,
+  CASE WHEN complaint_type IS NULL THEN 'no_complaint_type' END], lambda x: x IS NOT NULL) AS reasons FROM rows)
+SELECT run_id, page_no, row_no, unique_key, CASE WHEN len(reasons) > 0 THEN 'quarantined'
+  WHEN row_number() OVER (PARTITION BY unique_key, len(reasons) = 0 ORDER BY fetched_at DESC, run_id DESC, page_no DESC, row_no DESC) = 1
+  THEN 'landed' ELSE 'superseded' END AS outcome, reasons FROM judged"""

@@ -19,12 +19,14 @@ from tideline.plans import complaints as C
 from tideline.plans import landing as L
 from tideline.plans import staging as S
 from tideline.plans.context import REQUESTS, Load
+from tideline.sources.feeds import read_feeds
 from tideline.storage import (
     VersionedTable,
     checkpoint_table,
     publish_partitions,
     read_table,
     run_dir,
+    write_table,
 )
 
 # The point in time that splits the feeds into a first and a second load in the refresh jobs.
@@ -318,3 +320,29 @@ def unparseable_times(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = parsed.select("run_id", F.explode(pairs).alias("c")).select("run_id", "c.field", "c.value")
     bad = cells.where(F.col("value").isNotNull() & (F.col("value") != "") & parse_timestamp(F.col("value")).isNull())
     return bad.groupBy("run_id", "field").agg(F.count(F.lit(1)).alias("failures"), F.min("value").alias("example"))
+
+
+def validated_request_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the requests that keep the declared rules and account for every delivered record: landed, superseded by a
+    later sound revision, or quarantined with the rules it breaks.
+
+    The typed landing and the quarantine (with payloads and reasons) are written below a fresh folder. A broken revision never
+    replaces a sound one.
+    """
+    work = run_dir(spark, "validated_request_ingest")
+    feed = read_feeds(spark, data_dir, ("request_feed", "request_feed_next")).where(F.col("source") == REQUESTS)
+    key = F.nullif(F.col("unique_key"), F.lit(""))
+    broken = {"no_key": key.isNull(), "no_created_date": F.col("created_date").isNull(), "no_complaint_type": F.col("complaint_type").isNull()}
+    reasons = F.array_compact(F.array(*(F.when(rule, name) for name, rule in broken.items())))
+    rows = L.typed_request_rows(feed, keyed_only=False).withColumn("reasons", reasons)
+    delivery = ["run_id", "page_no", "row_no"]
+    write_table(L.land_typed(rows.where(F.size("reasons") == 0)), f"{work}/landing")
+    write_table(rows.where(F.size("reasons") > 0).select(*delivery, "reasons", F.col("raw").alias("payload")).dropDuplicates(delivery),
+                f"{work}/quarantine")
+    # Payloads stay out of the shuffles that decide what became of each record.
+    write_table(rows.select(*delivery, key.alias("unique_key"), "reasons", "_arrival").dropDuplicates(delivery), f"{work}/records")
+    records = spark.read.parquet(f"{work}/records")
+    last = (records.where(F.size("reasons") == 0).groupBy("unique_key").agg(F.max("_arrival").alias("last"))
+            .select("last.run_id", "last.page_no", "last.row_no", F.lit("landed").alias("landed")))
+    outcome = F.when(F.size("reasons") > 0, "quarantined").otherwise(F.coalesce("landed", F.lit("superseded")))
+    return records.join(last, delivery, "left").select(*delivery, "unique_key", outcome.alias("outcome"), "reasons")

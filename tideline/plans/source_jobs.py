@@ -39,7 +39,8 @@ def _by_source(specs, value, default=None):
 
 def config_source_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest every configured source into its own landing table (one folder per asset) and report
-    per source: fetched rows, keyed rows of accepted runs, refused runs and landed keys."""
+    per source: fetched rows, keyed rows of accepted runs, refused runs and landed keys. Beside the landings,
+    ``windows`` tells which windows were open and how many rows lie outside theirs or the source's filter."""
     load = Load(spark, data_dir)
     specs = load.specs
     rd = run_dir(spark, "config_source_ingest")
@@ -58,6 +59,7 @@ def config_source_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = L.land_envelopes(accepted).withColumn("asset", _by_source(specs, lambda s: s.asset))
     path = f"{rd}/landing"
     write_table(landing, path, "asset")
+    write_table(window_report(rows, specs, freshness_gate(spark, data_dir)), f"{rd}/windows")
     landed = read_table(spark, path, GENERIC_LANDING_SCHEMA).groupBy("source").agg(
         F.count(F.lit(1)).alias("landed_keys")
     )
@@ -85,6 +87,25 @@ def _meets_filter(specs, raw):
     return out
 
 
+def window_report(rows: DataFrame, specs, gate: DataFrame) -> DataFrame:
+    """Per source and window of ``rows`` (all envelopes, keyed or not): rows fetched, without a freshness time, outside
+    the window and outside the source's filter, and whether upstream (``gate``: source, max_freshness) had passed its start."""
+    fresh = F.col("freshness_at")
+    return (rows.groupBy("source", "interval_start", "interval_end").agg(
+                F.count("*").alias("fetched_rows"),
+                F.count_if(fresh.isNull()).alias("no_freshness"),
+                F.count_if((fresh < F.col("interval_start")) | (fresh >= F.col("interval_end"))).alias("outside_window"),
+                F.count_if(~_meets_filter(specs, F.col("raw"))).alias("outside_filter"))
+            .join(F.broadcast(gate.select("source", "max_freshness")), "source", "left")  # one row per configured source
+            .withColumn("gate_open", F.coalesce(F.col("max_freshness") > F.col("interval_start"), F.lit(False))).drop("max_freshness"))
+
+
+def source_window_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each run's window asked for against what was fetched, over every source and window."""
+    load = Load(spark, data_dir)
+    return window_report(L.envelope_rows(load.feeds(), load.specs, keyed_only=False), load.specs, freshness_gate(spark, data_dir))
+
+
 GATED_SCHEMA = T.StructType(
     [
         T.StructField("source", T.StringType()),
