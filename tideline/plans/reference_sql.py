@@ -330,3 +330,13 @@ judged AS (SELECT *, list_filter([CASE WHEN unique_key IS NULL THEN 'no_key' END
 SELECT run_id, page_no, row_no, unique_key, CASE WHEN len(reasons) > 0 THEN 'quarantined'
   WHEN row_number() OVER (PARTITION BY unique_key, len(reasons) = 0 ORDER BY fetched_at DESC, run_id DESC, page_no DESC, row_no DESC) = 1
   THEN 'landed' ELSE 'superseded' END AS outcome, reasons FROM judged"""
+
+AGENCY_SCORECARD_SQL = f"""
+WITH {STAGED_REQUESTS_SQL.replace("FROM request_feed WHERE", "FROM (FROM request_feed UNION ALL FROM request_feed_next) WHERE")},
+carded AS (SELECT CAST(date_trunc('month', complaint_date) AS DATE) AS month, json_extract_string(raw, '$.agency') AS agency,
+  {_canonical('r.borough')} AS borough, r.closed_at, resolution_minutes, is_overdue
+  FROM resolved r JOIN (SELECT unique_key, raw FROM typed_landing) USING (unique_key) WHERE complaint_date IS NOT NULL)
+SELECT month, CASE grouping(agency, borough) WHEN 0 THEN 'borough' WHEN 1 THEN 'agency' ELSE 'city' END AS level, agency, borough,
+  count(*) AS complaint_count, count(closed_at) AS closed_count, quantile_cont(resolution_minutes, 0.5) AS median_resolution_minutes,
+  quantile_cont(resolution_minutes, 0.95) AS p95_resolution_minutes, sum(is_overdue)::DOUBLE / nullif(count(closed_at), 0) AS pct_overdue
+FROM carded GROUP BY GROUPING SETS ((month, agency, borough), (month, agency), (month))"""
