@@ -203,22 +203,24 @@ class RepairedConversations:
     def repaired(self) -> DataFrame:
         """The turns of the sound conversations: conv_id, place (from 0), role, text, edit (K, R or I)."""
 
+        columns = ["conv_id", "place", "row", "new_role", "edit"]
+
         def turns(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
+                out = []
                 for conv, digits, rows, letters in zip(batch["conv_id"], batch["digits"], batch["rows"], batch["audit"]):
-                    state, read, out = _START, 0, []
+                    state, read, place = _START, 0, 0
                     for edit in letters:
                         if edit == "K":
                             state = int(digits[read], 13) // 3 + 1
                         elif edit != "D":
                             state = _NEXT[state]
                         if edit != "D":
-                            out.append((None if edit == "I" else rows[read], None if edit == "K" else _NAMES[state], edit))
+                            out.append((conv, place, None if edit == "I" else rows[read], None if edit == "K" else _NAMES[state], edit))
+                            place += 1
                         read += edit != "I"
-                    made = pd.DataFrame(out, columns=["row", "new_role", "edit"]).astype({"row": "Int64"})
-                    made.insert(0, "place", range(len(made)))
-                    made.insert(0, "conv_id", pd.Series([conv] * len(made), dtype=batch["conv_id"].dtype))
-                    yield made
+                made = pd.DataFrame(out, columns=columns)
+                yield made.astype({"conv_id": batch["conv_id"].dtype, "place": "int64", "row": "Int64"})
 
         kind = self.turns.schema["conv_id"].dataType.simpleString()
         edits = (self.audits.select("conv_id", "digits", "rows", "audit")
