@@ -153,3 +153,11 @@ def test_payload_profile_matches_a_plain_count(spark, sf0001):
 @pytest.mark.parametrize("job", [source_jobs.freshness_gate, source_jobs.volume_gate])
 def test_gates_report_every_source(spark, sf0001, job):
     assert sorted(r["source"] for r in job(spark, sf0001).collect()) == sorted(s.name for s in Load(spark, sf0001).specs)
+
+
+def test_streaming_landing_resumes_in_its_folder(spark, sf0001, tmp_path):
+    landing.keep_landing_current(spark, sf0001, str(tmp_path), ["crash_feed"])
+    same(landing.streaming_landing(spark, sf0001, str(tmp_path)), Load(spark, sf0001).generic_landing())
+    before = sorted(tmp_path.glob("landing/*/*.parquet"))
+    landing.keep_landing_current(spark, sf0001, str(tmp_path))
+    assert before and sorted(tmp_path.glob("landing/*/*.parquet")) == before
