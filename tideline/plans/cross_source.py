@@ -147,34 +147,14 @@ def spine_coverage(inputs: Inputs) -> DataFrame:
     )
 
 
-def cross_source_daily(inputs: Inputs, keys: DataFrame | None = None) -> DataFrame:
-    """The mart, one row per observed (activity_date, borough).
-
-    With ``keys``, only those keys are computed: each source's rows are semi-joined to the keys
-    before aggregation, while the frontiers still come from the unfiltered sources.
-    """
-
-    def src(name: str) -> DataFrame:
-        f = inputs.frame(name)
-        return f if keys is None else semi_by_key(f, keys, KEYS)
-
-    c = rollup(src("requests")).select(*KEYS, F.col("rows").alias("_c_rows"), F.col("loaded_at_max").alias("_c311_loaded_at_hwm"))
-    n = rollup(src("noise")).select(*KEYS, F.col("rows").alias("_n_rows"), F.col("loaded_at_max").alias("_noise_loaded_at_hwm"))
-    x = crash_rollup(src("crashes")).select(
-        *KEYS,
-        F.col("rows").alias("_x_rows"),
-        F.col("persons_injured").alias("_x_injured"),
-        F.col("persons_killed").alias("_x_killed"),
-        F.col("loaded_at_max").alias("_crashes_loaded_at_hwm"),
-    )
-    spine = key_spine([c, n, x], KEYS)
-    j = spine_join(spine, [c, n, x], KEYS)
+def with_coverage(totals: DataFrame, requests_frontier: Column, crashes_frontier: Column) -> DataFrame:
+    """The mart's columns from each key's totals (``_c_rows``, ``_n_rows``, ``_x_rows``, ``_x_injured``, ``_x_killed``
+    and the load watermarks; NULL where a source has no row) and the dates up to which the sources have published."""
     d = F.col("activity_date")
-    c_cov = covered(d, inputs.frontier("requests"))
-    n_cov = covered(d, inputs.frontier("noise"))
-    x_cov = covered(d, inputs.frontier("crashes"))
+    c_cov, x_cov = covered(d, requests_frontier), covered(d, crashes_frontier)
+    n_cov = c_cov
     has_x = F.col("_x_rows").isNotNull()
-    out = j.select(
+    out = totals.select(
         *KEYS,
         covered_metric(F.col("_c_rows"), F.col("_c_rows").isNotNull(), c_cov).alias("complaint_count"),
         c_cov.alias("c311_covered"),
@@ -197,6 +177,31 @@ def cross_source_daily(inputs: Inputs, keys: DataFrame | None = None) -> DataFra
     )
 
 
+def cross_source_daily(inputs: Inputs, keys: DataFrame | None = None) -> DataFrame:
+    """The mart, one row per observed (activity_date, borough).
+
+    With ``keys``, only those keys are computed: each source's rows are semi-joined to the keys
+    before aggregation, while the frontiers still come from the unfiltered sources.
+    """
+
+    def src(name: str) -> DataFrame:
+        f = inputs.frame(name)
+        return f if keys is None else semi_by_key(f, keys, KEYS)
+
+    c = rollup(src("requests")).select(*KEYS, F.col("rows").alias("_c_rows"), F.col("loaded_at_max").alias("_c311_loaded_at_hwm"))
+    n = rollup(src("noise")).select(*KEYS, F.col("rows").alias("_n_rows"), F.col("loaded_at_max").alias("_noise_loaded_at_hwm"))
+    x = crash_rollup(src("crashes")).select(
+        *KEYS,
+        F.col("rows").alias("_x_rows"),
+        F.col("persons_injured").alias("_x_injured"),
+        F.col("persons_killed").alias("_x_killed"),
+        F.col("loaded_at_max").alias("_crashes_loaded_at_hwm"),
+    )
+    spine = key_spine([c, n, x], KEYS)
+    j = spine_join(spine, [c, n, x], KEYS)
+    return with_coverage(j, inputs.frontier("requests"), inputs.frontier("crashes"))
+
+
 def stored_watermark(stored: DataFrame, source: str) -> Column:
     """The stored mart's latest load watermark of one source (1900-01-01 if none), as a scalar."""
     col = SOURCE_COLUMNS[source][2]

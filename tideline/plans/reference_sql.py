@@ -340,3 +340,13 @@ SELECT month, CASE grouping(agency, borough) WHEN 0 THEN 'borough' WHEN 1 THEN '
   count(*) AS complaint_count, count(closed_at) AS closed_count, quantile_cont(resolution_minutes, 0.5) AS median_resolution_minutes,
   quantile_cont(resolution_minutes, 0.95) AS p95_resolution_minutes, sum(is_overdue)::DOUBLE / nullif(count(closed_at), 0) AS pct_overdue
 FROM carded GROUP BY GROUPING SETS ((month, agency, borough), (month, agency), (month))"""
+
+
+def _both_deliveries(sql: str) -> str:
+    """``sql`` with the two tables of each feed taken as one."""
+    for feed in ("request_feed", "crash_feed"):
+        sql = sql.replace(f"FROM {feed} ", f"FROM (FROM {feed} UNION ALL FROM {feed}_next) ")
+    return sql
+
+
+CROSS_SOURCE_LIVE_SQL = _both_deliveries(CROSS_SOURCE_DAILY_SQL)
