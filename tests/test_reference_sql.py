@@ -7,7 +7,7 @@ from tideline.plans import cross_source_jobs as XJ
 from tideline.plans import operations as O
 from tideline.plans import reference_sql as R
 from tideline.plans import request_jobs as RJ
-from tideline.plans import scorecard
+from tideline.plans import crash_places, request_status, scorecard
 from tideline.plans import source_jobs as SJ
 
 CASES = [
@@ -37,6 +37,8 @@ CASES = [
     (SJ.run_lateness, R.RUN_LATENESS_SQL),
     (SJ.source_window_report, R.SOURCE_WINDOW_REPORT_SQL),
     (scorecard.agency_scorecard, R.AGENCY_SCORECARD_SQL),
+    (request_status.daily_counts_as_known, R.DAILY_COUNTS_AS_KNOWN_SQL),
+    (crash_places.locate_crashes, R.LOCATED_CRASHES_SQL),
     (RJ.validated_request_ingest, R.VALIDATED_REQUESTS_SQL),
     (O.failure_summary, R.FAILURE_SUMMARY_SQL),
     (XJ.source_daily, R.SOURCE_DAILY_SQL),

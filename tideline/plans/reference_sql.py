@@ -350,3 +350,36 @@ def _both_deliveries(sql: str) -> str:
 
 
 CROSS_SOURCE_LIVE_SQL = _both_deliveries(CROSS_SOURCE_DAILY_SQL)
+
+# Counts of every load day, each from all that was fetched by its end; rows stay where the figures change.
+DAILY_COUNTS_AS_KNOWN_SQL = _both_deliveries(f"""WITH {TYPED_REQUEST_ROWS_SQL},
+days AS (SELECT DISTINCT CAST(fetched_at AS DATE) AS day FROM request_feed WHERE source = 'service_requests'),
+known AS (
+  SELECT day, CAST(created_date AS DATE) AS complaint_date, {_canonical('borough')} AS borough, closed_date
+  FROM days JOIN typed_rows ON CAST(fetched_at AS DATE) <= day
+  QUALIFY row_number() OVER (PARTITION BY day, unique_key ORDER BY fetched_at DESC, run_id DESC, page_no DESC, row_no DESC) = 1
+),
+daily AS (SELECT day, complaint_date, borough, count(*) AS filed, count(closed_date) AS closed FROM known
+  WHERE complaint_date IS NOT NULL GROUP BY ALL),
+every AS (SELECT day, complaint_date, borough, coalesce(filed, 0) AS filed, coalesce(closed, 0) AS closed
+  FROM days CROSS JOIN (SELECT DISTINCT complaint_date, borough FROM daily) LEFT JOIN daily USING (day, complaint_date, borough)),
+changed AS (SELECT * FROM every WINDOW by_day AS (PARTITION BY complaint_date, borough ORDER BY day)
+  QUALIFY filed <> lag(filed, 1, 0) OVER by_day OR closed <> lag(closed, 1, 0) OVER by_day)
+SELECT complaint_date, borough, day AS known_from, lead(day) OVER (PARTITION BY complaint_date, borough ORDER BY day) AS known_to,
+  filed AS complaint_count, closed AS closed_count FROM changed""")
+
+_DISTANCE = """12742000 * asin(sqrt(least(1, pow(sin(radians(r.lat - c.lat) / 2), 2)
+  + cos(radians(c.lat)) * cos(radians(r.lat)) * pow(sin(radians(r.lon - c.lon) / 2), 2))))"""
+_PLACED = f"{_double(_field('latitude', 'raw'))} AS lat, {_double(_field('longitude', 'raw'))} AS lon"
+_USABLE = "lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180 AND NOT (lat = 0 AND lon = 0)"
+
+# Every crash without a borough against every request that has one.
+LOCATED_CRASHES_SQL = f"""WITH {TYPED_LANDING_SQL}, {CRASH_LANDING_SQL},
+r AS (SELECT * FROM (SELECT unique_key, {_canonical('borough')} AS borough, {_PLACED} FROM typed_landing) WHERE borough <> 'Unknown' AND {_USABLE}),
+c AS (SELECT collision_id, {_canonical(_field('borough', 'raw'))} AS borough, {_PLACED} FROM crash_landing),
+near AS (
+  SELECT collision_id, r.borough, unique_key, {_DISTANCE} AS distance_m FROM (FROM c WHERE borough = 'Unknown' AND {_USABLE}) c, r
+  WHERE {_DISTANCE} <= 1000 QUALIFY row_number() OVER (PARTITION BY collision_id ORDER BY distance_m, unique_key) = 1)
+SELECT collision_id, coalesce(near.borough, c.borough) AS borough,
+  CASE WHEN c.borough <> 'Unknown' THEN 'reported' WHEN near.borough IS NOT NULL THEN 'nearby' ELSE 'none' END AS borough_source,
+  unique_key AS nearest_key, distance_m FROM c LEFT JOIN near USING (collision_id)"""

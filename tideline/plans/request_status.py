@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tideline.functions import blank_to_null, canonical_borough
 from tideline.operators.landing import last_arrival
-from tideline.plans.context import Load
+from tideline.plans.context import REQUESTS, Load
+from tideline.plans.landing import typed_request_rows
+from tideline.sources.feeds import read_feeds
 
 #: A change in any of these opens a new row of a request's history.
 TRACKED = ("status", "borough", "complaint_type", "closed_at")
@@ -69,3 +71,36 @@ def backlog_of(staged: DataFrame) -> DataFrame:
 
 def daily_open_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return backlog_of(Load(spark, data_dir).staged_requests())
+
+
+def counts_as_known(rows: DataFrame) -> DataFrame:
+    """Requests filed and closed per date and borough as known at the end of each load day, from typed rows: a row holds
+    from ``known_from`` until the day before ``known_to``.
+
+    A request adds to its date and borough on the load day that brings it there and takes itself off on the one that
+    moves it away, so past figures are running sums of small daily changes, not one count per load day.
+    """
+    standing = F.struct(F.to_date("created_date").alias("complaint_date"), canonical_borough(F.col("borough")).alias("borough"),
+                        F.col("closed_date").isNotNull().cast("int").alias("closed"))
+    daily = last_arrival(rows.select("unique_key", F.to_date("_loaded_at").alias("known_from"), standing.alias("now"), "_arrival"),
+                         ["unique_key", "known_from"], values=["now"])
+    moves = daily.withColumn("before", F.lag("now").over(Window.partitionBy("unique_key").orderBy("known_from")))
+
+    def change(standing: str, sign: int):
+        at = F.col(standing)
+        return F.struct(at["complaint_date"].alias("complaint_date"), at["borough"].alias("borough"), F.lit(sign).alias("filed"),
+                        (at["closed"] * sign).alias("closed"))
+
+    changes = (moves.where(~F.col("now").eqNullSafe(F.col("before")))
+               .select("known_from", F.inline(F.array(change("now", 1), change("before", -1)))).where(F.col("complaint_date").isNotNull())
+               .groupBy("complaint_date", "borough", "known_from").agg(F.sum("filed").alias("filed"), F.sum("closed").alias("closed"))
+               .where("filed <> 0 or closed <> 0"))
+    so_far = Window.partitionBy("complaint_date", "borough").orderBy("known_from")
+    return changes.select("complaint_date", "borough", "known_from", F.lead("known_from").over(so_far).alias("known_to"),
+                          F.sum("filed").over(so_far).alias("complaint_count"), F.sum("closed").over(so_far).alias("closed_count"))
+
+
+def daily_counts_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earlier reports of daily counts, reproduced from both deliveries of requests."""
+    feed = read_feeds(spark, data_dir, ("request_feed", "request_feed_next"))
+    return counts_as_known(typed_request_rows(feed.where(F.col("source") == REQUESTS)))
