@@ -285,3 +285,10 @@ def test_stages_keep_columns_whose_names_clash(spark):
         kept = stage(spark, docs, "")
         assert kept.columns == docs.columns and kept.where(" or ".join(f"{n} <> 7" for n in names)).isEmpty(), name
         assert {r.doc_id for r in kept.collect()} >= ({2} if name != "mix" else set())
+
+
+def test_filter_of_wanted_keys_misses_none(spark):
+    rows, wanted = spark.range(20_000).withColumnRenamed("id", "doc_id"), spark.range(0, 20_000, 7).withColumnRenamed("id", "doc_id")
+    passed = {r.doc_id for r in similar_sets.likely_among(rows, wanted, "doc_id").collect()}
+    assert passed >= set(range(0, 20_000, 7)) and len(passed) < 3_000
+    assert similar_sets.likely_among(rows, wanted.limit(0), "doc_id").isEmpty()

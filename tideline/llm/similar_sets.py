@@ -36,6 +36,9 @@ _GROUP = 128
 _COMPARED = 1024
 _SHINGLES = 1 << 22
 
+#: Bits of the filter that goes to every task (8 MB), in rows of as many as one bitmap holds.
+_FILTER, _BITMAP = 1 << 26, 1 << 15
+
 
 def _digest(shingles: np.ndarray) -> bytes:
     return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
@@ -123,6 +126,18 @@ def _sets(column: pd.Series) -> list[np.ndarray]:
     return [np.frombuffer(b, np.uint64) for b in column]
 
 
+def likely_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """``rows`` whose ``key`` may be among those of ``wanted``. None of these is missed; the fewer keys are wanted, the fewer
+    others pass. A filter of fixed size goes to the rows, so that a join need not shuffle them all."""
+    spot = F.pmod(F.xxhash64(key), F.lit(_FILTER))
+    bits = (wanted.select(F.floor(spot / _BITMAP).alias("bucket"), (spot % _BITMAP).alias("bit")).repartition("bucket")
+            .groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")))
+    bit = (spot % _BITMAP).cast("int")
+    byte = F.conv(F.hex(F.substring(bits["bits"], F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.floor(byte / F.pow(F.lit(2), bit % 8)) % 2 == 1
+    return rows.join(F.broadcast(bits), (F.floor(spot / _BITMAP) == bits["bucket"]) & is_set, "left_semi")
+
+
 def _candidates(rare: DataFrame, many: DataFrame, percent: int, work: WorkTables) -> DataFrame:
     """Pairs of groups (one < two) that may hold similar sets, by the matrix of shingles and groups.
 
@@ -272,7 +287,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
         """node, n and shingles, read again from the texts; twice where a row repeats whole."""
         # Saved, so that Spark knows its size before it plans the join, and needn't move all texts for a few.
         needed = work.save(classes.join(nodes, "node", "left_semi").select(F.col("first_id").alias("doc_id"), "digest", "node"))
-        return work.save(texts.join(needed, "doc_id").select("node", "text", "digest")
+        return work.save(likely_among(texts, needed, "doc_id").join(needed, "doc_id").select("node", "text", "digest")
                          .mapInPandas(shingled, "node long, n long, shingles binary"))
 
     pair = lambda i, j: F.xxhash64(F.get("hashes", F.lit(i)), F.get("hashes", F.lit(j)))
