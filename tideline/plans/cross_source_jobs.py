@@ -16,7 +16,7 @@ from tideline.operators.checks import (
     check_rules,
     check_unique_combination,
 )
-from tideline.operators.merge import replace_by_key, snapshot_diff
+from tideline.operators.merge import changes_by_part, replace_by_key, snapshot_diff
 from tideline.operators.paging import top_rows
 from tideline.plans import cross_source as X
 from tideline.plans import landing as L
@@ -168,6 +168,13 @@ def snapshot_diff_of_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot_diff(t.m1, t.rebuild(), ignore=hwm)
 
 
+def mart_changes_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date that a refresh changed: how many mart rows it took away and how many it added, ignoring load watermarks."""
+    t = TwoLoads(spark, data_dir, "mart_changes_by_date")
+    columns = [c for c in X.MART_COLUMNS if not c.endswith("_hwm")]
+    return changes_by_part(t.m1.select(*columns), t.refresh().select(*columns), "activity_date")
+
+
 def moved_crash_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crashes whose date or canonical borough changed between the first and the second load."""
     first = Load(spark, data_dir, fetched_before=SECOND_LOAD_FROM).staged_crashes()
@@ -203,9 +210,13 @@ def cross_source_rule_violations(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def severity_rederived(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Covered keys whose injured or killed totals differ from a re-derivation from staged crashes."""
     t, mart = _refreshed(spark, data_dir, "severity_rederived")
-    expected = X.crash_severity_daily(t.staged_crashes2).select(
+    return wrong_severities(mart, t.staged_crashes2)
+
+
+def wrong_severities(mart: DataFrame, staged_crashes: DataFrame) -> DataFrame:
+    """Covered keys whose injured or killed totals differ from a re-derivation from staged crashes."""
+    expected = X.crash_severity_daily(staged_crashes).select(
         F.col("crash_date").alias("activity_date"), "borough", F.col("crash_count").alias("e_crashes"),
         F.col("persons_injured").alias("e_injured"), F.col("persons_killed").alias("e_killed"),
     )
@@ -238,10 +249,14 @@ def _per_source(mart: DataFrame) -> DataFrame:
 
 
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, mart = _refreshed(spark, data_dir, "reconcile_counts")
+    return unreconciled_counts(mart, t.inputs2)
+
+
+def unreconciled_counts(mart: DataFrame, inputs: X.Inputs) -> DataFrame:
     """Per mart key and source: a covered count must equal the standalone staged count (0 if none);
     an uncovered one must be NULL. Every key is checked."""
-    t, mart = _refreshed(spark, data_dir, "reconcile_counts")
-    standalone = X.source_daily(t.inputs2).select("source", *X.KEYS, F.col("rows").alias("standalone_count"))
+    standalone = X.source_daily(inputs).select("source", *X.KEYS, F.col("rows").alias("standalone_count"))
     j = _per_source(mart).join(standalone, ["source", *X.KEYS], "left")
     ok = F.when(
         F.col("covered"), F.col("mart_count").eqNullSafe(F.coalesce(F.col("standalone_count"), F.lit(0).cast("long")))
@@ -250,10 +265,14 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frontier_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mart rows past a source's frontier that are not shown as unpublished."""
     t, mart = _refreshed(spark, data_dir, "frontier_violations")
-    frontier = F.when(F.col("source") == "crashes", t.inputs2.frontier("crashes")).when(
-        F.col("source") == "noise", t.inputs2.frontier("noise")).otherwise(t.inputs2.frontier("requests"))
+    return shown_past_frontier(mart, t.inputs2)
+
+
+def shown_past_frontier(mart: DataFrame, inputs: X.Inputs) -> DataFrame:
+    """Mart rows past a source's frontier that are not shown as unpublished."""
+    frontier = F.when(F.col("source") == "crashes", inputs.frontier("crashes")).when(
+        F.col("source") == "noise", inputs.frontier("noise")).otherwise(inputs.frontier("requests"))
     rows = _per_source(mart)
     past = F.coalesce(F.col("activity_date") > frontier, F.lit(True))
     shown = F.col("covered") | F.col("mart_count").isNotNull() | F.col("severity_present")

@@ -14,7 +14,7 @@ from tideline.functions.json import json_fields
 from tideline.operators.checks import assert_empty, check_accepted_values, check_unique_combination
 from tideline.operators.filters import interval_filter, since_high_water, source_filter
 from tideline.operators.merge import null_safe_on, replace_by_key
-from tideline.operators.paging import ordered_page
+from tideline.operators.paging import StoredPages, ordered_page
 from tideline.plans import complaints as C
 from tideline.plans import landing as L
 from tideline.plans import staging as S
@@ -236,6 +236,13 @@ def ordered_page_of_extract(spark: SparkSession, data_dir: str, page: int = 2, s
     return page_rows.select("position", "unique_key", "updated_at")
 
 
+def last_page_of_extract(spark: SparkSession, data_dir: str, size: int = 1000) -> DataFrame:
+    """The last page of the same order, without gathering the pages before it."""
+    rows = window_extract(spark, data_dir, predicate=None).select("unique_key", "updated_at")
+    pages = StoredPages(rows, [F.col("updated_at"), F.col("unique_key")], size)
+    return pages.page(pages.last).select("position", "unique_key", "updated_at")
+
+
 # ----- checks and diagnostics ------------------------------------------------------------------------
 
 
