@@ -10,6 +10,7 @@ from tideline.operators.gates import freshness_status, gate_stats, volume_ready
 from tideline.operators.landing import last_arrival, upsert
 from tideline.operators.merge import replace_by_key, snapshot_diff
 from tideline.operators.paging import ordered_page
+from tideline.plans import landing as L
 
 
 def test_last_arrival_wins_even_when_older(spark):
@@ -75,3 +76,11 @@ def test_snapshot_diff_and_checks(spark):
     assert check_unique_combination(a, ["k"]).count() == 1
     broken = check_rules(a, ["k"], {"positive": F.col("v") > 0, "small": F.col("v") < 1})
     assert sorted(tuple(r) for r in broken.collect()) == [(2, "small"), (2, "small")]
+
+
+def test_wide_rows_are_shuffled_before_they_are_sorted(spark):
+    rows = spark.range(40).selectExpr("cast(id % 10 as string) unique_key", "id _arrival", "repeat('x', 50) raw", "id v")
+    landed = L.land_typed(rows, ["unique_key", "raw", "v"])
+    assert sorted((r.unique_key, r.v) for r in landed.collect()) == [(str(k), 30 + k) for k in range(10)]
+    plan = landed._jdf.queryExecution().sparkPlan().toString()
+    assert "Exchange" in plan and plan.rindex("Aggregate") < plan.index("Exchange")

@@ -43,7 +43,7 @@ def streaming_complaints_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = L.typed_request_rows(batch.where(F.col("source") == REQUESTS)).select(*TYPED_LOG_SCHEMA.fieldNames())
         prev_v = landing.latest(before=batch_id)
         previous = landing.read(prev_v) if prev_v is not None else empty(spark, TYPED_LOG_SCHEMA)
-        current = landing.write(last_arrival(previous.unionByName(rows), ["unique_key"], "_arrival"), batch_id)
+        current = landing.write(last_arrival(previous.unionByName(rows), ["unique_key"], "_arrival", gather_by=["unique_key"]), batch_id)
         keys = rows.select("unique_key").distinct()
         before = S.stage_requests(previous.join(keys, "unique_key", "left_semi")).select(*C.MART_KEYS)
         after = S.stage_requests(current.join(keys, "unique_key", "left_semi")).select(*C.MART_KEYS)
