@@ -15,7 +15,7 @@ from tideline.operators.landing import key_presence, last_arrival
 from tideline.plans import landing as L
 from tideline.plans.context import Load
 from tideline.sources.feeds import FEEDS, read_specs
-from tideline.storage import read_table, run_dir, write_table
+from tideline.storage import partition_folder, read_table, run_dir, write_table
 from pyspark.sql import types as T
 
 GATE_START = dt.datetime(2026, 5, 31)
@@ -128,17 +128,23 @@ def gated_source_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     load, work = Load(spark, data_dir), run_dir(spark, "gated_source_ingest")
     specs = load.specs
     datasets = load.envelopes().withColumn("dataset_id", _by_source(specs, lambda s: s.dataset_id))
-    write_table(last_arrival(datasets, ["dataset_id", "key"], "_arrival", ["freshness_at", "raw", "_loaded_at"]), f"{work}/upstream")
+    keys = ["dataset_id", "key"]
+    write_table(last_arrival(datasets, keys, "_arrival", ["freshness_at", "raw", "_loaded_at"], gather_by=keys), f"{work}/upstream")
     upstream = spark.read.parquet(f"{work}/upstream")
     newest = upstream.groupBy("dataset_id").agg(F.max("freshness_at").alias("newest"))
     sources = read_specs(spark, data_dir).select(F.col("name").alias("source"), "dataset_id", "asset", "schedule")
     hours = F.when(F.col("schedule") == "@hourly", F.hour("freshness_at")).otherwise(0)
     start = F.to_date("freshness_at").cast("timestamp_ntz") + F.make_dt_interval(hours=hours)
-    rows = (upstream.where(F.col("freshness_at").isNotNull()).join(sources.join(newest, "dataset_id"), "dataset_id")
+    gates = F.broadcast(sources.join(F.broadcast(newest), "dataset_id"))  # one row per configured source
+    rows = (upstream.where(F.col("freshness_at").isNotNull()).join(gates, "dataset_id")
             .withColumn("window_start", start).where(_meets_filter(specs, F.col("raw"))))
     passed = F.col("newest") > F.col("window_start")
     write_table(rows.where(~passed).groupBy("source", "window_start").agg(F.count("*").alias("rows")), f"{work}/held_windows")
-    write_table(rows.where(passed).select(*GATED_SCHEMA.fieldNames()), f"{work}/landing", "asset")
+    # One load per source: a write into several partitions at once would sort all payloads that a task holds.
+    for s in specs:
+        landed = rows.where(passed & (F.col("source") == s.name) & (F.col("dataset_id") == s.dataset_id))
+        landed.select(*[c for c in GATED_SCHEMA.fieldNames() if c != "asset"]).write.mode("append").parquet(
+            f"{work}/landing/{partition_folder('asset', s.asset)}")
     return read_table(spark, f"{work}/landing", GATED_SCHEMA).drop("asset")
 
 
