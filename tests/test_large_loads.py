@@ -37,3 +37,15 @@ def test_gated_windows_land_per_asset_without_a_shuffle_by_dataset(spark, tmp_pa
     assert sorted((r.source, r.key) for r in got) == [("noise_requests", k) for k in "01"] + [("service_requests", k) for k in "01"]
     assets = spark.read.parquet(str(tmp_path / "out/landing")).groupBy("asset").count().collect()
     assert {r.asset: r["count"] for r in assets} == {"raw: a/b": 2, "raw_requests": 2}
+
+
+def test_first_load_of_a_source_writes_its_rows_once(spark, tmp_path, monkeypatch):
+    again, publish = [], keyed_table.publish_partitions
+    monkeypatch.setattr(keyed_table, "publish_partitions", lambda s, df, *a: again.append(df.count()) or publish(s, df, *a))
+    rows = spark.range(50).select(F.lit("a").alias("source"), F.col("id").cast("string").alias("key"), F.lit(1).alias("at"))
+    table = KeyedTable(spark, str(tmp_path / "t"), rows.schema, ["source", "key"], "at", buckets=4, apart=["source"])
+    table.merge(rows)
+    table.merge(rows.withColumn("source", F.lit("b")))
+    assert again == [0, 0] and table.read().count() == 100
+    table.merge(rows.where("key = '7'").withColumn("at", F.lit(2)))
+    assert 0 < again[2] < 50 and table.read().count() == 100 and table.read().where("at = 2").count() == 1

@@ -36,7 +36,7 @@ def keep_landing_current(spark: SparkSession, data_dir: str, work: str, feeds: S
     it rewrites only the partitions that hold its keys. After each batch a signal file names the sources that landed rows.
     """
     specs = load_specs(spark, data_dir)
-    landing = KeyedTable(spark, f"{work}/landing", STREAM_LANDING_SCHEMA, ["source", "key"], "_arrival")
+    landing = KeyedTable(spark, f"{work}/landing", STREAM_LANDING_SCHEMA, ["source", "key"], "_arrival", apart=["source"])
     for feed in feeds:
 
         def apply(batch: DataFrame, batch_id: int, feed: str = feed) -> None:
