@@ -22,6 +22,30 @@ def requests(days):
             for i in range(days) for n in range(2)]
 
 
+def test_catch_up_reads_the_feed_once_for_all_runs(spark, tmp_path, monkeypatch):
+    folder, typed = write_tables(str(tmp_path / "in"), requests(6)), []
+    read = L.typed_request_rows
+    monkeypatch.setattr(L, "typed_request_rows", lambda *a, **k: typed.append(1) or read(*a, **k))
+    got = loaders.catch_up_requests(spark, folder, str(tmp_path / "landing"), DAY + dt.timedelta(days=2)).collect()
+    assert {r.unique_key: r._loaded_at.day for r in got} == {"0": 11, "1": 12, "2": 13, "3": 14, "4": 15, "5": 16, "6": 16}
+    assert len(typed) == 2  # the snapshot, then every later run together
+
+
+def test_run_written_but_not_committed_is_written_again(spark, tmp_path, monkeypatch):
+    folder, target = write_tables(str(tmp_path / "in"), requests(4)), str(tmp_path / "landing")
+    with monkeypatch.context() as stopped:
+        commit = loaders.VersionedTable.commit
+        stopped.setattr(loaders.VersionedTable, "commit", lambda table, v: commit(table, v) if v < 3 else 1 / 0)
+        try:
+            loaders.catch_up_requests(spark, folder, target, DAY + dt.timedelta(days=2))
+        except ZeroDivisionError:
+            pass
+    log = loaders.VersionedTable(spark, target, loaders.LOG_SCHEMA)
+    assert 3 not in log.versions()
+    loaders.catch_up_requests(spark, folder, target, DAY + dt.timedelta(days=2))
+    assert log.read_all().count() == 8 and {3, 4} <= set(log.versions())
+
+
 def test_gated_windows_land_per_asset_without_a_shuffle_by_dataset(spark, tmp_path, monkeypatch):
     specs = [(*s[:4], "raw: a/b" if s[0] == "noise_requests" else s[4], *s[5:]) for s in DEFAULT_SPECS]
     written, write = {}, source_jobs.write_table

@@ -68,7 +68,7 @@ def backfill_requests(spark: SparkSession, data_dir: str, target: str, start: dt
                           & (F.col("interval_start") < F.lit(hi).cast("timestamp_ntz")))
         typed = _as_log(L.typed_request_rows(part, order=("interval_start", "run_id", "page_no", "row_no")))
         merged = typed if k == 1 else table.read(k - 1).unionByName(typed)
-        table.write(last_arrival(merged, ["unique_key"], "_arrival"), k)
+        table.write(last_arrival(merged, ["unique_key"], "_arrival", gather_by=["unique_key"]), k)
     return table.read().select(*L.TYPED_COLUMNS)
 
 
@@ -87,6 +87,9 @@ STOPPED_AT = dt.datetime(2026, 4, 11)
 #: The version that holds the landing as it was at the stop; every other version is the run it is named for.
 SNAPSHOT = -1
 
+RUN = "_arrival.k2"  # the run in a typed row's arrival order
+SLICES = 4  # tasks that share the rows of one run
+
 
 def catch_up_requests(spark: SparkSession, data_dir: str, target: str, stopped_at: dt.datetime,
                       max_steps: int | None = None) -> DataFrame:
@@ -96,8 +99,8 @@ def catch_up_requests(spark: SparkSession, data_dir: str, target: str, stopped_a
     applies the runs not yet committed, even one that only now appears among earlier ones.
 
     The landing is append-only: a snapshot at the stop, then one version per run, named by the run's
-    id, so that its data and the note that it was applied are one commit. The landing view is the last arrival per key over all steps, so a
-    step costs the size of its run rather than a rewrite of the landing.
+    id. One pass over the feed writes the rows of all runs still to apply, each into its version; a version counts only once it is
+    committed, and rows of one that isn't are written anew. The landing view is the last arrival per key over all committed versions.
     """
     load = Load(spark, data_dir)
     feed = load.feed("request_feed").where(F.col("source") == REQUESTS)
@@ -106,25 +109,25 @@ def catch_up_requests(spark: SparkSession, data_dir: str, target: str, stopped_a
     applied = set(log.versions())
     if SNAPSHOT not in applied:
         before = _as_log(L.typed_request_rows(feed.where(F.col("fetched_at") < cut)))
-        log.write(last_arrival(before, ["unique_key"], "_arrival"), SNAPSHOT)
+        log.write(last_arrival(before, ["unique_key"], "_arrival", gather_by=["unique_key"]), SNAPSHOT)
     # The runs still to apply: a run is identified by (fetched_at, run_id); a few per day.
     runs = (
         feed.where(F.col("fetched_at") >= cut)
         .groupBy("run_id").agg(F.min("fetched_at").alias("fetched_at"))
         .orderBy("fetched_at", "run_id").collect()
     )
-    for run_id in [run["run_id"] for run in runs if run["run_id"] not in applied][:max_steps]:
-        log.write(_as_log(L.typed_request_rows(feed.where(F.col("run_id") == run_id))), run_id)
+    missing = [run["run_id"] for run in runs if run["run_id"] not in applied][:max_steps]
+    if missing:
+        rows = _as_log(L.typed_request_rows(feed.where(F.col("run_id").isin(missing))))
+        log.write_all(rows.repartition(RUN, F.pmod(F.hash("unique_key"), F.lit(SLICES))), RUN)
+    for run_id in missing:
+        log.commit(run_id)
     return landing_view(log)
 
 
 def landing_view(log: VersionedTable) -> DataFrame:
     """Last arrival per key over every committed step of an append-only landing."""
-    parts = [log.read(v) for v in log.versions()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return last_arrival(out, ["unique_key"], "_arrival").select(*L.TYPED_COLUMNS)
+    return last_arrival(log.read_all(), ["unique_key"], "_arrival", gather_by=["unique_key"]).select(*L.TYPED_COLUMNS)
 
 
 def catchup_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
