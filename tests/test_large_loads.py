@@ -73,3 +73,10 @@ def test_first_load_of_a_source_writes_its_rows_once(spark, tmp_path, monkeypatc
     assert again == [0, 0] and table.read().count() == 100
     table.merge(rows.where("key = '7'").withColumn("at", F.lit(2)))
     assert 0 < again[2] < 50 and table.read().count() == 100 and table.read().where("at = 2").count() == 1
+
+
+def test_refresh_reduces_only_the_landing_that_received_rows(spark, sf0001, monkeypatch):
+    viewed, view = [], marts.Landings.view
+    monkeypatch.setattr(marts.Landings, "view", lambda self, s: viewed.append(s) or view(self, s))
+    assert marts.refresh_on_arrival(spark, sf0001).count() > 0
+    assert viewed.count(REQUESTS) == 3 and viewed.count(NOISE) == 3

@@ -4,6 +4,7 @@ refreshed whenever any one landing receives rows."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from tideline.plans.context import CRASHES, NOISE, REQUESTS, Load
 from tideline.plans.cross_source_jobs import publish_mart, refresh_changed
 from tideline.plans.request_jobs import refresh_by_date
 from tideline.sources.feeds import stream_feed
-from tideline.storage import VersionedTable, empty, publish_partitions, read_table, run_dir
+from tideline.storage import VersionedTable, checkpoint_table, empty, publish_partitions, read_table, run_dir
 from tideline.streaming.landing import ARRIVAL_TYPE, STREAM_LANDING_SCHEMA
 from tideline.streaming.runner import batch_writer, run_available
 
@@ -66,11 +67,13 @@ SECOND_LOAD_FROM = dt.datetime(2026, 4, 15)
 
 class Landings:
     """Append-only landing logs, one folder per source; each load appends files, which is what the
-    refresh stream watches. The current landing is the last arrival per key over a log."""
+    refresh stream watches. The current landing is the last arrival per key over a log; its staged rows are
+    stored when the source has landed, and all refreshes until it lands again read those."""
 
     def __init__(self, spark: SparkSession, work: str, load: Load):
         self.spark, self.work, self.load = spark, work, load
         self.paths = {s: f"{work}/landing_{s}" for s in (REQUESTS, NOISE, CRASHES)}
+        self.staged: dict[str, DataFrame] = {}
 
     def append(self, source: str, fetched: DataFrame) -> None:
         if source == REQUESTS:
@@ -85,13 +88,19 @@ class Landings:
     def view(self, source: str) -> DataFrame:
         log = read_table(self.spark, self.paths[source], self.schema(source))
         if source == REQUESTS:
-            return last_arrival(log, ["unique_key"], "_arrival").select(*L.TYPED_COLUMNS)
-        env = last_arrival(log, ["source", "key"], "_arrival").select(*L.ENVELOPE_SCHEMA.fieldNames())
+            return L.land_typed(log, [c for c in L.TYPED_COLUMNS if c != "raw"])
+        env = last_arrival(log, ["source", "key"], "_arrival", gather_by=["source", "key"]).select(*L.ENVELOPE_SCHEMA.fieldNames())
         return L.source_landing(env, self.load.spec(source))
 
+    def stage(self, sources: Iterable[str]) -> None:
+        """Store the staged rows of the sources that have landed."""
+        for s in sources:
+            rows = {REQUESTS: S.stage_requests, NOISE: S.stage_noise, CRASHES: S.stage_crashes}[s](self.view(s))
+            rows = rows.drop("descriptor", "status", "resolution_description")  # no mart reads these texts
+            self.staged[s] = checkpoint_table(self.spark, rows, run_dir(self.spark, f"staged_{s}"), rows.schema)
+
     def inputs(self) -> X.Inputs:
-        return X.Inputs(S.stage_requests(self.view(REQUESTS)), S.stage_noise(self.view(NOISE)),
-                        S.stage_crashes(self.view(CRASHES)))
+        return X.Inputs(self.staged[REQUESTS], self.staged[NOISE], self.staged[CRASHES])
 
     def stream(self) -> DataFrame:
         out = None
@@ -117,15 +126,18 @@ def refresh_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
 
     for s in landings.paths:
         landings.append(s, fetched(s, True))
+    landings.stage(landings.paths)
     complaints_path, cross_path = f"{work}/complaints_mart", f"{work}/cross_source_mart"
-    publish_partitions(spark, C.complaints_daily(S.stage_requests(landings.view(REQUESTS))), complaints_path, "complaint_date")
+    publish_partitions(spark, C.complaints_daily(landings.staged[REQUESTS]), complaints_path, "complaint_date")
     publish_mart(spark, X.cross_source_daily(landings.inputs()), cross_path)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch.limit(1).count() == 0:
+        landed = [r["landed"] for r in batch.select("landed").distinct().collect()]
+        if not landed:
             return
+        landings.stage(landed)
         step = run_dir(spark, "refresh_step")  # a batch that is tried again after a crash finds no half-written folder
-        refresh_by_date(spark, S.stage_requests(landings.view(REQUESTS)), complaints_path, f"{step}/complaints")
+        refresh_by_date(spark, landings.staged[REQUESTS], complaints_path, f"{step}/complaints")
         refresh_changed(spark, landings.inputs(), cross_path, f"{step}/cross_source")
 
     checkpoint = f"{work}/checkpoint"
