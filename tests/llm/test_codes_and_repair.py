@@ -7,6 +7,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tideline.llm import byte_pairs, vector_codes
@@ -67,6 +68,29 @@ def test_byte_pairs_equal_the_library(spark):
     assert byte_pairs.encode(docs.limit(0), path).count() == 0
 
 
+def test_short_pieces_merge_as_long_ones_do():
+    own = byte_pairs.BytePairs(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    rng = random.Random(3)
+    for size in [*range(1, 65)] * 5:
+        piece = "".join(rng.choices("aaeinrstäя", k=size)).encode()
+        assert own._scanned(piece) == own._by_tree(piece), piece
+
+
+def test_byte_pairs_hand_on_few_rows_at_a_time(spark, monkeypatch):
+    """A batch of long texts must not be held as Python objects, nor its ids and decoded texts pile up, before rows are handed on."""
+    path, functions = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), []
+    frame = type(spark.range(0))
+    for name in ("mapInArrow", "mapInPandas"):
+        monkeypatch.setattr(frame, name, lambda self, f, *a, _m=getattr(frame, name), **k: functions.append(f) or _m(self, f, *a, **k))
+    byte_pairs.decode(byte_pairs.encode(spark.createDataFrame([(1, "a")], "doc_id long, text string"), path), path)
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(5000), "text": ["so it goes "] * 5000})
+    for function in functions:
+        out = list(function(iter([batch])))
+        assert max(len(part) for part in out) <= 1000 and sum(len(part) for part in out) == 5000
+        batch = pa.Table.from_batches(out).combine_chunks().to_batches()[0]
+    assert set(batch["decoded"].to_pylist()) == {b"so it goes "}
+
+
 def cheapest(digits):
     """Cost and letters of the cheapest edits, by trying them in order of cost and then letters."""
     after = {(0, "s"): 1, (0, "u"): 2, (1, "u"): 2, (2, "a"): 3, (3, "u"): 2}

@@ -1,9 +1,9 @@
 """Byte-level BPE: texts to token ids and back, exact for pieces of any length.
 
-A text falls apart into pieces, which no token crosses. A piece that is no token itself is merged pair by pair:
-a segment tree over its bytes holds, for every stretch, the leftmost pair of lowest rank. The next merge is read
-at the root, and each merge changes three leaves on the way up, so a piece of n bytes takes n log n steps.
-Workers remember the ids of short pieces.
+A text falls apart into pieces, which no token crosses. A piece that is no token itself is merged pair by pair.
+For long pieces a segment tree over the bytes holds, for every stretch, the leftmost pair of lowest rank. The next
+merge is read at the root, and each merge changes three leaves on the way up, so a piece of n bytes takes n log n
+steps. Workers remember the ids of short pieces, and hand on their rows a few hundred at a time.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +21,13 @@ from pyspark.sql import functions as F
 #: How texts are split for the vocabularies at hand: contractions, words, numbers, signs and white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces that a worker remembers before it forgets those not met lately, and their greatest length in characters.
-_REMEMBERED, _SHORT = 400_000, 64
+_REMEMBERED, _SHORT = 100_000, 64
+#: Bytes up to which looking through all pairs of a piece is faster than a tree.
+_SCANNED = 64
 #: Characters beyond which a text's pieces are made one at a time.
 _LONG = 1 << 20
+#: Rows that a worker holds as Python objects at a time.
+_ROWS = 256
 
 
 class BytePairs(dict):
@@ -50,6 +54,23 @@ class BytePairs(dict):
         """The ids of one piece: the pair of lowest rank merges first, the leftmost of several."""
         if piece in self.ranks:
             return [self.ranks[piece]]
+        return self._scanned(piece) if len(piece) <= _SCANNED else self._by_tree(piece)
+
+    def _scanned(self, piece: bytes) -> list[int]:
+        rank_of, none = self.ranks.get, 1 << 32
+        parts = [piece[at:at + 1] for at in range(len(piece))]
+        pairs = [rank_of(piece[at:at + 2], none) for at in range(len(piece) - 1)]
+        while pairs and (least := min(pairs)) < none:
+            at = pairs.index(least)
+            parts[at] += parts.pop(at + 1)
+            del pairs[at]
+            if at < len(pairs):
+                pairs[at] = rank_of(parts[at] + parts[at + 1], none)
+            if at:
+                pairs[at - 1] = rank_of(parts[at - 1] + parts[at], none)
+        return [self.ranks[part] for part in parts]
+
+    def _by_tree(self, piece: bytes) -> list[int]:
         rank_of, size = self.ranks.get, len(piece)
         leaves = 1 << (size - 1).bit_length()
         none = leaves << 32
@@ -105,6 +126,13 @@ def codec(path: str) -> BytePairs:
     return BytePairs(path)
 
 
+def _few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, so that few texts at a time are Python objects."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, _ROWS):
+            yield batch.slice(at, _ROWS)
+
+
 def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: doc_id, n_tokens and ids, packed as little-endian unsigned 32-bit integers.
 
@@ -112,23 +140,25 @@ def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: s
     each; other columns are ignored. The file must lie at the same path on every executor."""
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
-    def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(ranks_path)
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": [own.encode(text) for text in batch["text"]]})
+        for few in _few(batches):
+            ids = pa.array([own.encode(text.as_py()) for text in few["text"]], pa.binary())
+            yield pa.RecordBatch.from_arrays([few["doc_id"], ids], ["doc_id", "ids"])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return (rows.mapInPandas(encoded, f"doc_id {kind}, ids binary")
+    return (rows.mapInArrow(encoded, f"doc_id {kind}, ids binary")
             .select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids"))
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """``encoded`` (with ``ids`` as ``encode`` gives them) with the column ``decoded``: the text in UTF-8."""
 
-    def decoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(ranks_path)
-        for batch in batches:
-            yield batch.assign(decoded=[own.decode(ids) for ids in batch["ids"]])
+        for few in _few(batches):
+            texts = pa.array([own.decode(ids.as_py()) for ids in few["ids"]], pa.binary())
+            yield pa.RecordBatch.from_arrays([*few.columns, texts], [*few.schema.names, "decoded"])
 
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema if f.name != "decoded")
-    return encoded.drop("decoded").mapInPandas(decoded, f"{columns}, decoded binary")
+    return encoded.drop("decoded").mapInArrow(decoded, f"{columns}, decoded binary")
