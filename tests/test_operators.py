@@ -11,6 +11,7 @@ from tideline.operators.landing import last_arrival, upsert
 from tideline.operators.merge import replace_by_key, snapshot_diff
 from tideline.operators.paging import ordered_page
 from tideline.plans import landing as L
+from tideline.plans.context import Load
 
 
 def test_last_arrival_wins_even_when_older(spark):
@@ -84,3 +85,8 @@ def test_wide_rows_are_shuffled_before_they_are_sorted(spark):
     assert sorted((r.unique_key, r.v) for r in landed.collect()) == [(str(k), 30 + k) for k in range(10)]
     plan = landed._jdf.queryExecution().sparkPlan().toString()
     assert "Exchange" in plan and plan.rindex("Aggregate") < plan.index("Exchange")
+
+
+def test_staged_requests_are_shuffled_before_they_are_sorted(spark, sf0001):
+    plan = Load(spark, sf0001).staged_requests()._jdf.queryExecution().sparkPlan().toString()
+    assert "Exchange" in plan and plan.rindex("Aggregate") < plan.index("Exchange")

@@ -88,7 +88,7 @@ class Landings:
     def view(self, source: str) -> DataFrame:
         log = read_table(self.spark, self.paths[source], self.schema(source))
         if source == REQUESTS:
-            return L.land_typed(log, [c for c in L.TYPED_COLUMNS if c != "raw"])
+            return L.land_typed(log, [c for c in L.TYPED_COLUMNS if c != "raw"], gather=False)
         env = last_arrival(log, ["source", "key"], "_arrival", gather_by=["source", "key"]).select(*L.ENVELOPE_SCHEMA.fieldNames())
         return L.source_landing(env, self.load.spec(source))
 
