@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tideline.operators.checks import check_rules, check_unique_combination
 from tideline.operators.filters import interval_filter
 from tideline.operators.gates import freshness_status, gate_stats, volume_ready
-from tideline.operators.landing import last_arrival, upsert
+from tideline.operators.landing import last_arrival, upsert, without_copies
 from tideline.operators.merge import replace_by_key, snapshot_diff
 from tideline.operators.paging import ordered_page
 from tideline.plans import landing as L
@@ -90,3 +90,11 @@ def test_wide_rows_are_shuffled_before_they_are_sorted(spark):
 def test_staged_requests_are_shuffled_before_they_are_sorted(spark, sf0001):
     plan = Load(spark, sf0001).staged_requests()._jdf.queryExecution().sparkPlan().toString()
     assert "Exchange" in plan and plan.rindex("Aggregate") < plan.index("Exchange")
+
+
+def test_copies_are_shuffled_before_they_are_sorted(spark):
+    rows = spark.range(40).select((F.col("id") % 10).alias("row_no"), F.concat(F.lit("payload "), F.col("id") % 10).alias("payload"))
+    kept = without_copies(rows, ["row_no"])
+    assert sorted(tuple(r) for r in kept.collect()) == [(k, f"payload {k}") for k in range(10)]
+    plan = kept._jdf.queryExecution().sparkPlan().toString()
+    assert "Exchange" in plan and plan.rindex("Aggregate") < plan.index("Exchange")
